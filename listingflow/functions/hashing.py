@@ -1,0 +1,93 @@
+"""Term hashing that matches MLlib's ``HashingTF`` bucket assignment, as a Column.
+
+``HashingTF`` places a term in bucket ``pmod(murmur3_x86_32(utf8(term), seed=42), width)``.
+Expressing the hash with built-in SQL functions keeps term bucketing inside the JVM
+(whole-stage code generation, no Python workers) and lets a sparse pipeline use any
+width without materialising dense vectors. All arithmetic is on 64-bit integers
+reduced modulo 2^32, so nothing overflows under ANSI mode.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# MurmurHash3 x86 32-bit constants and the seed HashingTF uses.
+_C1 = 0xCC9E2D51
+_C2 = 0x1B873593
+_N = 0xE6546B64
+_F1 = 0x85EBCA6B
+_F2 = 0xC2B2AE35
+_SEED = 42
+_MASK = 0xFFFFFFFF
+
+
+def _let(value: Column, fn) -> Column:
+    """Bind ``value`` to a lambda variable so ``fn`` can use it more than once.
+
+    Reusing a composite Column directly copies its expression tree, which grows
+    exponentially through the hash rounds; a bound variable is a single leaf.
+    """
+    return F.aggregate(F.array(F.lit(0)), value, lambda acc, _unused: fn(acc))
+
+
+def _mul32(x: Column, c: int) -> Column:
+    """(x * c) mod 2^32 for 0 <= x < 2^32, split so that no product exceeds 2^48."""
+    low = (x.bitwiseAND(F.lit(0xFFFF))) * F.lit(c)
+    high = F.shiftleft(((F.shiftright(x, 16)) * F.lit(c)).bitwiseAND(F.lit(0xFFFF)), 16)
+    return (low + high).bitwiseAND(F.lit(_MASK))
+
+
+def _rotl32(x: Column, r: int) -> Column:
+    return F.shiftleft(x, r).bitwiseAND(F.lit(_MASK)).bitwiseOR(F.shiftright(x, 32 - r))
+
+
+def _mix_k(k: Column) -> Column:
+    return _let(k, lambda a: _let(_mul32(a, _C1), lambda b: _let(_rotl32(b, 15), lambda c: _mul32(c, _C2))))
+
+
+def _word(hex_text: Column, i: Column) -> Column:
+    """Little-endian 32-bit word ``i`` of a hex-encoded byte string."""
+    start = i * 8
+    pieces = [F.substring(hex_text, start + off, 2) for off in (7, 5, 3, 1)]
+    return F.conv(F.concat(*pieces), 16, 10).cast("bigint")
+
+
+def _fold_word(h: Column, k: Column) -> Column:
+    return _let(h.bitwiseXOR(_mix_k(k)), lambda a: _let(_rotl32(a, 13), lambda b: (
+        _mul32(b, 5) + F.lit(_N)).bitwiseAND(F.lit(_MASK))))
+
+
+def _finalize(h: Column) -> Column:
+    def shift_xor(x, s):
+        return x.bitwiseXOR(F.shiftright(x, s))
+
+    return _let(h, lambda a: _let(shift_xor(a, 16), lambda b: _let(_mul32(b, _F1), lambda c: _let(
+        shift_xor(c, 13), lambda d: _let(_mul32(d, _F2), lambda e: shift_xor(e, 16))))))
+
+
+def _hash_bytes(raw: Column) -> Column:
+    """Unsigned 32-bit MurmurHash3 of a binary value (standard tail handling)."""
+    n = F.octet_length(raw)
+    hex_text = F.hex(raw)
+    full = F.floor(n / 4).cast("int")
+    words = F.when(full > 0, F.sequence(F.lit(0), full - 1)).otherwise(F.array().cast("array<int>"))
+    h = F.aggregate(words, F.lit(_SEED).cast("bigint"), lambda acc, i: _fold_word(acc, _word(hex_text, i)))
+    # Tail bytes (0 to 3), little-endian, read from the hex digits after the full words.
+    tail_hex = F.substring(hex_text, full * 8 + 1, 6)
+    tail = F.when(n - full * 4 == 0, F.lit(0).cast("bigint")).otherwise(
+        F.conv(F.concat(
+            F.substring(tail_hex, 5, 2), F.substring(tail_hex, 3, 2), F.substring(tail_hex, 1, 2)
+        ), 16, 10).cast("bigint"))
+    h = h.bitwiseXOR(_mix_k(tail)).bitwiseXOR(n.cast("bigint"))
+    return _finalize(h)
+
+
+def murmur3_32(c) -> Column:
+    """Signed 32-bit MurmurHash3 (x86 variant, seed 42) of a string's UTF-8 bytes."""
+    text = F.col(c) if isinstance(c, str) else c
+    return _let(_hash_bytes(F.encode(text, "UTF-8")), lambda h: F.when(
+        h >= F.lit(2 ** 31), h - F.lit(2 ** 32)).otherwise(h)).cast("int")
+
+
+def term_bucket(c, width: int) -> Column:
+    """Hash bucket of a term, as ``HashingTF(numFeatures=width)`` assigns it."""
+    return F.pmod(murmur3_32(c), F.lit(width)).cast("int")
