@@ -20,8 +20,8 @@ def select_columns(df: DataFrame, cols) -> DataFrame:
     return df.select(*cols)
 
 
-def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Fit ``df`` to ``schema``: fields matched by exact name, absent ones null, extras dropped.
+def conformed_columns(df: DataFrame, schema: T.StructType) -> list[Column]:
+    """Columns that fit ``df`` to ``schema``: fields matched by exact name, absent ones null.
 
     A present field of another type is converted with ``try_cast``, so a value that
     does not fit becomes null rather than failing the job.
@@ -36,7 +36,12 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
             cols.append(c.alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    return cols
+
+
+def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Fit ``df`` to ``schema`` (see :func:`conformed_columns`); extra fields are dropped."""
+    return df.select(*conformed_columns(df, schema))
 
 
 def parse_listings(raw: DataFrame) -> DataFrame:
