@@ -50,11 +50,11 @@ def term_counts(tokens: DataFrame, id_cols, width: int, tokens_col: str = "token
             .agg(F.count("_term").alias("tf")))
 
 
-def idf_table(counts: DataFrame, n_docs: DataFrame, width: int) -> DataFrame:
+def idf_table(counts: DataFrame, n_docs: int, width: int) -> DataFrame:
     """``(bucket, df, weight)`` for every bucket 0..width-1.
 
-    ``n_docs`` is a one-row DataFrame with column ``n``. ``df`` counts the texts
-    with a token in the bucket; an unused bucket weighs ``ln(N + 1)``.
+    ``n_docs`` is the number of texts N. ``df`` counts the texts with a token in
+    the bucket; an unused bucket weighs ``ln(N + 1)``.
     """
     spark = counts.sparkSession
     used = (counts.where(F.col("bucket").isNotNull())
@@ -62,9 +62,8 @@ def idf_table(counts: DataFrame, n_docs: DataFrame, width: int) -> DataFrame:
     buckets = spark.range(width).select(F.col("id").cast("int").alias("bucket"))
     return (buckets.join(used, "bucket", "left")
             .select("bucket", F.coalesce("df", F.lit(0)).alias("df"))
-            .crossJoin(F.broadcast(n_docs))
             .select("bucket", "df",
-                    F.log((F.col("n") + 1) / (F.col("df") + 1)).alias("weight")))
+                    F.log(F.lit(n_docs + 1.0) / (F.col("df") + 1)).alias("weight")))
 
 
 def tfidf_entries(counts: DataFrame, idf: DataFrame, id_cols) -> DataFrame:
@@ -100,6 +99,7 @@ class TextVectors:
         self.width = width
         self.tokens = tokenize(texts.where(F.col(text_col).isNotNull()), text_col)
         self.counts = term_counts(self.tokens, self.id_cols, width)
-        n_docs = texts.where(F.col(text_col).isNotNull()).agg(F.count(F.lit(1)).alias("n"))
+        # N is one number: counted once and carried into the plan as a literal.
+        n_docs = texts.where(F.col(text_col).isNotNull()).count()
         self.idf = idf_table(self.counts, n_docs, width)
         self.entries = tfidf_entries(self.counts, self.idf, self.id_cols)

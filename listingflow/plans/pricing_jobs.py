@@ -56,12 +56,11 @@ def price_model_evaluation_job(spark: SparkSession, tables_dir: str) -> DataFram
     """Held-out RMSE of the forest against predicting the training-label mean."""
     docs = _docs(spark, tables_dir)
     labelled = docs.where(F.col(LABEL).isNotNull())
-    train_stats = labelled.where(~held_out(labelled)).agg(
-        F.count(F.lit(1)).alias("train_rows"), F.avg(F.col(LABEL).cast("double")).alias("_mean"))
-    predictions = held_out_predictions(spark, docs)
-    err = predictions.crossJoin(F.broadcast(train_stats))
+    train_rows, mean = labelled.where(~held_out(labelled)).agg(
+        F.count(F.lit(1)), F.avg(F.col(LABEL).cast("double"))).first()
+    err = held_out_predictions(spark, docs).withColumn("_mean", F.lit(mean))
     stats = err.agg(
-        F.first("train_rows").alias("train_rows"),
+        F.lit(train_rows).cast("bigint").alias("train_rows"),
         F.count(F.lit(1)).alias("test_rows"),
         F.sqrt(F.avg(F.pow(F.col("label") - F.col("_mean"), 2))).alias("baseline_rmse"),
         F.sqrt(F.avg(F.pow(F.col("label") - F.col("prediction"), 2))).alias("rmse"),

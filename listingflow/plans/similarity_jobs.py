@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listingflow.operators.neighbours import all_anchor_neighbours
 from listingflow.operators.similarity import duplicate_groups, rank_similar
 from listingflow.operators.text import TextVectors, dense_vectors, product_descriptions, tokenize
 from listingflow.plans.ingest import ingest_listings
@@ -81,3 +82,13 @@ def similar_from_raw_listings_job(spark: SparkSession, tables_dir: str) -> DataF
     endpoint = new_location(spark, "curated-collection")
     write_collection(result.curated, endpoint)
     return similar_products(read_collection(spark, endpoint), anchor=1, k=20, width=20)
+
+
+def similar_products_all_anchors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every product, its 20 most similar other products (exact)."""
+    return all_anchor_neighbours(product_descriptions(_docs(spark, tables_dir)), k=20, width=20, exact=True)
+
+
+def approx_similar_products_all_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every product, approximately its 20 most similar other products."""
+    return all_anchor_neighbours(product_descriptions(_docs(spark, tables_dir)), k=20, width=20, exact=False)
