@@ -1,8 +1,9 @@
 """Text features of product descriptions: tokens, hashed term counts, IDF and TF-IDF.
 
 Vectors are kept sparse, as ``(id..., bucket, value)`` rows, so the same plan
-serves 20 buckets and 262,144 buckets. Terms are bucketed with the same hash as
-MLlib's ``HashingTF`` (see :mod:`listingflow.functions.hashing`); IDF weights are
+serves 20 buckets and 262,144 buckets. Terms are bucketed by MLlib's ``HashingTF``
+(:func:`listingflow.functions.hashing.term_bucket` gives the same bucket for a
+single term); IDF weights are
 ``ln((N + 1) / (df + 1))`` as MLlib's ``IDF`` computes them, and vectors are scaled
 to unit Euclidean length (a zero vector stays zero), as ``Normalizer`` does.
 
@@ -11,11 +12,10 @@ same id columns, so Spark reuses that hash partitioning and does not shuffle the
 term rows again. The IDF table (at most ``width`` rows) is the only broadcast.
 """
 
-from pyspark.ml.feature import Tokenizer
+from pyspark.ml.feature import HashingTF, Tokenizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from listingflow.functions.hashing import term_bucket
 
 
 def product_descriptions(docs: DataFrame, id_col: str = "product_id_indexed",
@@ -38,16 +38,27 @@ def tokenize(df: DataFrame, text_col: str = "about_product", out_col: str = "tok
     return Tokenizer(inputCol=text_col, outputCol=out_col).transform(df)
 
 
+# Storage layout of an MLlib vector, read back from its JSON form.
+_VECTOR_STRUCT = "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
+
+
 def term_counts(tokens: DataFrame, id_cols, width: int, tokens_col: str = "tokens") -> DataFrame:
     """``(id..., bucket, tf)``: tokens per hash bucket, repeats counted.
 
-    A text without tokens keeps one row with a null bucket and ``tf`` 0, so that it
-    still has a (zero) vector downstream.
+    MLlib's ``HashingTF`` hashes and counts each row's tokens in compiled code; its
+    sparse vector is then read as ``(indices, values)`` through the vector's
+    storage struct, so no dense array of ``width`` entries is ever built. A text
+    without tokens keeps one row with a null bucket and ``tf`` 0, so that it still
+    has a (zero) vector downstream. Rows keep their partitioning: nothing here
+    shuffles.
     """
     ids = [id_cols] if isinstance(id_cols, str) else list(id_cols)
-    terms = tokens.select(*ids, F.explode_outer(tokens_col).alias("_term"))
-    return (terms.groupBy(*ids, term_bucket("_term", width).alias("bucket"))
-            .agg(F.count("_term").alias("tf")))
+    hashed = HashingTF(inputCol=tokens_col, outputCol="_tf", numFeatures=width).transform(tokens)
+    sparse = F.from_json(F.to_json(F.struct(F.col("_tf").alias("v"))), _VECTOR_STRUCT).getField("v")
+    entries = hashed.select(*ids, F.explode_outer(F.arrays_zip(
+        sparse.getField("indices"), sparse.getField("values"))).alias("_e"))
+    return entries.select(*ids, F.col("_e.indices").cast("int").alias("bucket"),
+                          F.coalesce(F.col("_e.values"), F.lit(0.0)).cast("long").alias("tf"))
 
 
 def idf_table(counts: DataFrame, n_docs: int, width: int) -> DataFrame:
