@@ -16,6 +16,8 @@ from pyspark.ml.feature import HashingTF, Tokenizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from listingflow.sources.scratch import materialize
+
 
 
 def product_descriptions(docs: DataFrame, id_col: str = "product_id_indexed",
@@ -65,14 +67,17 @@ def idf_table(counts: DataFrame, n_docs: int, width: int) -> DataFrame:
     """``(bucket, df, weight)`` for every bucket 0..width-1.
 
     ``n_docs`` is the number of texts N. ``df`` counts the texts with a token in
-    the bucket; an unused bucket weighs ``ln(N + 1)``.
+    the bucket; an unused bucket weighs ``ln(N + 1)``. The used buckets (at most
+    ``width`` of them) are counted in one aggregation and brought back as a small
+    local table, so the weights are computed once and broadcast cheaply.
     """
     spark = counts.sparkSession
     used = (counts.where(F.col("bucket").isNotNull())
-            .groupBy("bucket").agg(F.count(F.lit(1)).alias("df")))
+            .groupBy("bucket").agg(F.count(F.lit(1)).alias("df")).collect())
+    local = spark.createDataFrame([(int(r.bucket), int(r.df)) for r in used], "bucket int, df bigint")
     buckets = spark.range(width).select(F.col("id").cast("int").alias("bucket"))
-    return (buckets.join(used, "bucket", "left")
-            .select("bucket", F.coalesce("df", F.lit(0)).alias("df"))
+    return (buckets.join(F.broadcast(local), "bucket", "left")
+            .select("bucket", F.coalesce("df", F.lit(0)).cast("bigint").alias("df"))
             .select("bucket", "df",
                     F.log(F.lit(n_docs + 1.0) / (F.col("df") + 1)).alias("weight")))
 
@@ -84,7 +89,7 @@ def tfidf_entries(counts: DataFrame, idf: DataFrame, id_cols) -> DataFrame:
     row with a null bucket).
     """
     ids = [id_cols] if isinstance(id_cols, str) else list(id_cols)
-    weights = F.broadcast(idf.select("bucket", "weight"))
+    weights = F.broadcast(idf.where(F.col("df") > 0).select("bucket", "weight"))
     w = counts.join(weights, "bucket", "left").select(
         *ids, "bucket", (F.col("tf") * F.coalesce(F.col("weight"), F.lit(0.0))).alias("w"))
     norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy(*ids)))
@@ -103,14 +108,19 @@ def dense_vectors(entries: DataFrame, id_cols, width: int) -> DataFrame:
 
 
 class TextVectors:
-    """TF-IDF vectors of a set of texts keyed by ``id_cols``, at a given width."""
+    """TF-IDF vectors of a set of texts keyed by ``id_cols``, at a given width.
+
+    The hashed term counts (far smaller than the texts) are written once to the
+    shared checkpoint folder; the document count, the IDF weights and the vectors
+    are all derived from that table, so the texts are scanned, grouped and hashed
+    a single time.
+    """
 
     def __init__(self, texts: DataFrame, id_cols, width: int = 20, text_col: str = "about_product"):
         self.id_cols = [id_cols] if isinstance(id_cols, str) else list(id_cols)
         self.width = width
         self.tokens = tokenize(texts.where(F.col(text_col).isNotNull()), text_col)
-        self.counts = term_counts(self.tokens, self.id_cols, width)
-        # N is one number: counted once and carried into the plan as a literal.
-        n_docs = texts.where(F.col(text_col).isNotNull()).count()
+        self.counts = materialize(term_counts(self.tokens, self.id_cols, width), "term-counts")
+        n_docs = self.counts.select(*self.id_cols).distinct().count()
         self.idf = idf_table(self.counts, n_docs, width)
         self.entries = tfidf_entries(self.counts, self.idf, self.id_cols)

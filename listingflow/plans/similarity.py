@@ -6,7 +6,7 @@ and scaled to unit length; the similarity of two products is the dot product of
 their vectors.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.operators.similarity import anchor_similarity, rank_similar
@@ -16,21 +16,21 @@ PRODUCT = "product_id_indexed"
 
 
 def _only_if_present(scores: DataFrame, anchor_rows: DataFrame) -> DataFrame:
-    """Keep ``scores`` only when the anchor exists (a semi join on one constant row)."""
-    flag = F.broadcast(anchor_rows.select(F.lit(1).alias("_present")).limit(1))
-    return (scores.withColumn("_present", F.lit(1))
-            .join(flag, "_present", "left_semi").drop("_present"))
+    """``scores``, or no rows when the anchor is missing (checked by fetching at most one row)."""
+    if anchor_rows.limit(1).count() == 0:
+        return scores.where(F.lit(False))
+    return scores
 
 
-def similar_to_anchor(vectors: TextVectors, anchor_rows: DataFrame) -> DataFrame:
-    """Similarity of every text to the anchor; ``anchor_rows`` holds the anchor's id columns.
+def similar_to_anchor(vectors: TextVectors, anchor: Column) -> DataFrame:
+    """Similarity of every text to the anchor selected by the filter ``anchor``.
 
-    No rows when the anchor is missing.
+    The anchor is picked with a plain filter on the id columns, which Spark pushes
+    down to the scan of the term counts. No rows when the anchor is missing.
     """
-    anchor_entries = vectors.entries.join(F.broadcast(anchor_rows.select(*vectors.id_cols)),
-                                          vectors.id_cols, "left_semi")
+    anchor_entries = vectors.entries.where(anchor)
     scores = anchor_similarity(vectors.entries, anchor_entries, vectors.id_cols)
-    return _only_if_present(scores, anchor_rows)
+    return _only_if_present(scores, anchor_entries)
 
 
 def product_vectors(docs: DataFrame, width: int = 20) -> TextVectors:
@@ -45,6 +45,5 @@ def similar_products(docs: DataFrame, anchor: int = 1, k: int | None = 20, width
     anchor is included; a missing anchor gives no rows.
     """
     vectors = product_vectors(docs, width)
-    anchor_rows = vectors.entries.where(F.col(PRODUCT) == anchor).select(PRODUCT).distinct()
-    scores = similar_to_anchor(vectors, anchor_rows)
+    scores = similar_to_anchor(vectors, F.col(PRODUCT) == F.lit(anchor))
     return rank_similar(scores, PRODUCT, k)

@@ -64,10 +64,11 @@ def similar_products_per_review_job(spark: SparkSession, tables_dir: str) -> Dat
             .where(F.col("about_product").isNotNull() & F.col(PRODUCT).isNotNull())
             .select("_id", PRODUCT, "about_product"))
     vectors = TextVectors(docs, [PRODUCT, "_id"], 20)
-    anchor_doc = (docs.where(F.col(PRODUCT) == 1)
-                  .orderBy(F.col("about_product").asc(), F.col("_id").asc()).limit(1)
-                  .select(PRODUCT, "_id"))
-    scores = similar_to_anchor(vectors, anchor_doc)
+    # The anchor document: product 1's smallest description, then smallest _id (one row).
+    first = (docs.where(F.col(PRODUCT) == 1)
+             .orderBy(F.col("about_product").asc(), F.col("_id").asc()).select("_id").first())
+    anchor_id = first["_id"] if first else None
+    scores = similar_to_anchor(vectors, F.col("_id") == F.lit(anchor_id))
     return rank_similar(scores, [PRODUCT, "_id"], 20).select("_id", PRODUCT, "similarity")
 
 
