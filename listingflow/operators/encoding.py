@@ -54,6 +54,27 @@ def fit_index(df: DataFrame, col: str, num_partitions: int | None = None) -> Dat
     return coded.select("value", F.col("code").cast("int").alias("code"), "rows")
 
 
+def fit_indexes(df: DataFrame, cols, num_partitions: int | None = None) -> dict[str, DataFrame]:
+    """Dictionaries for several columns at once: ``{col: (value, code, rows)}``.
+
+    All columns are numbered in a single range-partitioned pass ordered by
+    ``(column, rows desc, value)``; each code is the position minus the first
+    position of its column (a table with one row per column, broadcast).
+    """
+    counts = None
+    for c in cols:
+        one = (df.where(F.col(c).isNotNull())
+               .groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+               .select(F.lit(c).alias("_kind"), "value", "rows"))
+        counts = one if counts is None else counts.unionByName(one)
+    order = [F.col("_kind").asc(), F.col("rows").desc(), F.col("value").asc()]
+    numbered = with_positions(counts, order, "_pos", num_partitions)
+    firsts = F.broadcast(numbered.groupBy("_kind").agg(F.min("_pos").alias("_first")))
+    coded = numbered.join(firsts, "_kind").select(
+        "_kind", "value", (F.col("_pos") - F.col("_first")).cast("int").alias("code"), "rows")
+    return {c: coded.where(F.col("_kind") == c).drop("_kind") for c in cols}
+
+
 def apply_index(df: DataFrame, dictionary: DataFrame, col: str, out_col: str,
                 on_unseen: str = "null") -> DataFrame:
     """Add ``out_col``, the code of ``col`` from ``dictionary``.

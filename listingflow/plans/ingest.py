@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from listingflow.operators.cleaning import (
     complete_listings, conform_schema, dedup_reviews, stage_counts,
 )
-from listingflow.operators.encoding import apply_index, decode_index, fit_index, with_positions
+from listingflow.operators.encoding import apply_index, decode_index, fit_indexes, with_positions
 from listingflow.schemas import CURATED_COLUMNS, CURATED_SCHEMA
 
 
@@ -33,8 +33,8 @@ def ingest_listings(raw: DataFrame, num_partitions: int | None = None) -> Ingest
     kept = dedup_reviews(complete_listings(raw))
     reviews = with_positions(kept, [F.col("review_id").asc()], "review_id_indexed", num_partitions)
     reviews = reviews.withColumn("review_id_indexed", F.col("review_id_indexed").cast("int"))
-    products = fit_index(reviews, "product_id", num_partitions)
-    users = fit_index(reviews, "user_id", num_partitions)
+    dicts = fit_indexes(reviews, ["product_id", "user_id"], num_partitions)
+    products, users = dicts["product_id"], dicts["user_id"]
     coded = apply_index(reviews, products, "product_id", "product_id_indexed")
     coded = apply_index(coded, users, "user_id", "user_id_indexed")
     curated = conform_schema(coded, CURATED_SCHEMA)

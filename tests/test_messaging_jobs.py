@@ -134,3 +134,18 @@ def test_publish_listings_keys_and_values(spark):
     assert keys.count() == 0
     parsed = out.select(F.from_json("value", CURATED_SCHEMA).alias("m")).select("m.*")
     assert parsed.exceptAll(catalog_jobs.read_collection_job(spark, tables("odd"))).count() == 0
+
+
+def test_repeated_publish_continues_offsets(spark, scratch):
+    from listingflow.plans.publish import publish_listings
+    from listingflow.sources.topic import read_topic
+    docs = spark.read.parquet(tables("odd") + "/catalog_docs.parquet")
+    topic = scratch + "/topic"
+    publish_listings(docs, topic)
+    publish_listings(docs, topic)
+    records = read_topic(spark, topic)
+    assert records.count() == 2 * docs.count()
+    spans = records.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"),
+                                             F.count(F.lit(1)).alias("n"), F.countDistinct("offset").alias("d"))
+    for r in spans.collect():
+        assert r.lo == 0 and r.hi == r.n - 1 and r.d == r.n
