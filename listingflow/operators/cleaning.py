@@ -20,6 +20,21 @@ def select_columns(df: DataFrame, cols) -> DataFrame:
     return df.select(*cols)
 
 
+def rename_column(df: DataFrame, old: str, new: str) -> DataFrame:
+    """Rename ``old`` to ``new``; a frame without ``old`` is returned unchanged."""
+    return df.withColumnRenamed(old, new) if old in df.columns else df
+
+
+def flatten_struct(df: DataFrame, col: str) -> DataFrame:
+    """Lift the fields of struct column ``col`` to top-level columns."""
+    return df.select(f"{col}.*")
+
+
+def cast_columns(df: DataFrame, types: dict) -> DataFrame:
+    """Convert the named columns (``{name: type}``) in one projection, null when a value does not fit."""
+    return df.withColumns({name: F.col(name).try_cast(t) for name, t in types.items()})
+
+
 def conformed_columns(df: DataFrame, schema: T.StructType) -> list[Column]:
     """Columns that fit ``df`` to ``schema``: fields matched by exact name, absent ones null.
 

@@ -53,6 +53,11 @@ def decode_payload(df: DataFrame, value_col: str = "value", strict: bool = True)
     return df.withColumn("msg", parsed).withColumn("status", status)
 
 
+def drop_empty_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """Skip records whose payload is null or zero-length."""
+    return df.where(F.col(value_col).isNotNull() & (F.length(F.col(value_col)) > 0))
+
+
 def distinct_records(topic: DataFrame) -> DataFrame:
     """One record per (partition, offset); redelivered copies are identical, so any serves."""
     return topic.dropDuplicates(["partition", "offset"])

@@ -82,19 +82,33 @@ def idf_table(counts: DataFrame, n_docs: int, width: int) -> DataFrame:
                     F.log(F.lit(n_docs + 1.0) / (F.col("df") + 1)).alias("weight")))
 
 
+def weigh_terms(counts: DataFrame, idf: DataFrame, id_cols) -> DataFrame:
+    """``(id..., bucket, w)``: each count times its bucket's IDF weight."""
+    ids = [id_cols] if isinstance(id_cols, str) else list(id_cols)
+    weights = F.broadcast(idf.where(F.col("df") > 0).select("bucket", "weight"))
+    return counts.join(weights, "bucket", "left").select(
+        *ids, "bucket", (F.col("tf") * F.coalesce(F.col("weight"), F.lit(0.0))).alias("w"))
+
+
+def l2_normalize(weighted: DataFrame, id_cols, value_col: str = "w") -> DataFrame:
+    """``(id..., bucket, value)``: each text's entries divided by their Euclidean length.
+
+    A zero vector stays zero. The per-text sum runs as a window over the id
+    columns, so rows already partitioned by id are not shuffled again.
+    """
+    ids = [id_cols] if isinstance(id_cols, str) else list(id_cols)
+    norm = F.sqrt(F.sum(F.col(value_col) * F.col(value_col)).over(Window.partitionBy(*ids)))
+    return weighted.select(*ids, "bucket",
+                           F.when(norm > 0, F.col(value_col) / norm).otherwise(F.lit(0.0)).alias("value"))
+
+
 def tfidf_entries(counts: DataFrame, idf: DataFrame, id_cols) -> DataFrame:
     """``(id..., bucket, value)``: TF-IDF scaled to unit length per text.
 
     Rows of a zero vector keep value 0 (and a text without tokens keeps its single
     row with a null bucket).
     """
-    ids = [id_cols] if isinstance(id_cols, str) else list(id_cols)
-    weights = F.broadcast(idf.where(F.col("df") > 0).select("bucket", "weight"))
-    w = counts.join(weights, "bucket", "left").select(
-        *ids, "bucket", (F.col("tf") * F.coalesce(F.col("weight"), F.lit(0.0))).alias("w"))
-    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy(*ids)))
-    return w.select(*ids, "bucket",
-                    F.when(norm > 0, F.col("w") / norm).otherwise(F.lit(0.0)).alias("value"))
+    return l2_normalize(weigh_terms(counts, idf, id_cols), id_cols)
 
 
 def dense_vectors(entries: DataFrame, id_cols, width: int) -> DataFrame:

@@ -51,6 +51,20 @@ def write_batch(classified: DataFrame, batch_id: int, table: ServingTable, model
         classified.unpersist()
 
 
+def run_stream(stream: DataFrame, sink, checkpoint: str, available_now: bool = True,
+               processing_time: str | None = None) -> StreamingQuery:
+    """Hand each micro-batch of ``stream`` to ``sink(batch_df, batch_id)`` until stopped.
+
+    Progress is recorded at ``checkpoint``; ``available_now`` processes what is
+    available and stops, otherwise a batch starts every ``processing_time``.
+    """
+    writer = (stream.writeStream.outputMode("append").foreachBatch(sink)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime=processing_time or "10 seconds")
+    return writer.start()
+
+
 def start_price_stream(spark: SparkSession, topic, table: ServingTable, checkpoint: str, model,
                        quarantine_path: str | None = None, available_now: bool = True,
                        processing_time: str | None = None,
@@ -66,11 +80,7 @@ def start_price_stream(spark: SparkSession, topic, table: ServingTable, checkpoi
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, batch_id, table, model, quarantine_path)
 
-    writer = (classified.writeStream.outputMode("append").foreachBatch(sink)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=processing_time or "10 seconds")
-    return writer.start()
+    return run_stream(classified, sink, checkpoint, available_now, processing_time)
 
 
 def backfill(spark: SparkSession, topic, table: ServingTable, model, batch_id: int = 0) -> None:
@@ -91,8 +101,7 @@ def start_message_counts(spark: SparkSession, topic, log_path: str, checkpoint:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(log_path))
 
-    return (logged.writeStream.outputMode("append").foreachBatch(sink)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return run_stream(logged, sink, checkpoint)
 
 
 def message_counts(logged: DataFrame) -> DataFrame:
