@@ -6,6 +6,8 @@ collection) write it below the session's shared checkpoint folder and return wha
 reads back.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from listingflow.sources.scratch import new_location
 from listingflow.sources.tables import read_table
 
 LISTINGS = "listing_rows"
+log = logging.getLogger("listingflow")
 
 
 def _listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,12 +108,20 @@ def id_dictionaries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_to_collection(spark: SparkSession, raw: DataFrame, endpoint) -> DataFrame:
-    """Ingest raw rows, overwrite the collection at ``endpoint`` and read it back."""
+    """Ingest raw rows, report the stage counts, overwrite the collection and read it back."""
     result = ingest_listings(raw)
+    report_stage_counts(result)
     write_collection(result.curated, endpoint)
     return read_collection(spark, endpoint)
 
 
+def report_stage_counts(result) -> dict:
+    """Log (and return) rows read, complete and kept for one ingest run."""
+    counts = result.counts.first().asDict()
+    log.info("ingest: %(rows_read)d rows read, %(rows_complete)d complete, %(rows_kept)d kept", counts)
+    return counts
+
+
 def ingest_listings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole ingest, written to a fresh curated collection and read back."""
     endpoint = new_location(spark, "curated-collection")

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from listingflow.operators.neighbours import all_anchor_neighbours
 from listingflow.operators.similarity import duplicate_groups, rank_similar
 from listingflow.operators.text import TextVectors, dense_vectors, product_descriptions, tokenize
-from listingflow.plans.ingest import ingest_listings
+from listingflow.plans.listing_jobs import ingest_to_collection
 from listingflow.plans.similarity import PRODUCT, product_vectors, similar_products, similar_to_anchor
-from listingflow.sources.collection import read_collection, write_collection
+from listingflow.sources.collection import read_collection
 from listingflow.sources.scratch import new_location
 from listingflow.sources.tables import read_table, table_path
 
@@ -79,10 +79,9 @@ def duplicate_descriptions_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def similar_from_raw_listings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest raw listings into a fresh collection, read it back, rank products like code 1."""
-    result = ingest_listings(read_table(spark, tables_dir, "listing_rows"))
     endpoint = new_location(spark, "curated-collection")
-    write_collection(result.curated, endpoint)
-    return similar_products(read_collection(spark, endpoint), anchor=1, k=20, width=20)
+    docs = ingest_to_collection(spark, read_table(spark, tables_dir, "listing_rows"), endpoint)
+    return similar_products(docs, anchor=1, k=20, width=20)
 
 
 def similar_products_all_anchors_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from listingflow.operators.cleaning import (
     cast_columns, conform_schema, drop_incomplete, filter_equals, flatten_struct, rename_column,

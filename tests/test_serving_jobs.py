@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from listingflow.operators.pricing import StubPriceModel
 from listingflow.plans import serving_jobs as jobs
 from listingflow.plans import sql_text
-from listingflow.schemas import CURATED_SCHEMA, SCORED_COLUMNS, SERVING_SCHEMA
+from listingflow.schemas import SCORED_COLUMNS, SERVING_SCHEMA
 from listingflow.sources.serving_table import ServingTable
 from listingflow.streaming.price_stream import start_price_stream, write_batch, classify_records
 from tests.conftest import tables
