@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.operators.cleaning import (
-    complete_listings, conform_schema, dedup_reviews, stage_counts,
+    complete_listings, conform_schema, dedup_reviews, is_complete, parse_listings,
 )
 from listingflow.operators.encoding import apply_index, decode_index, fit_indexes, with_positions
 from listingflow.schemas import CURATED_COLUMNS, CURATED_SCHEMA
@@ -32,6 +32,12 @@ def ingest_listings(raw: DataFrame, num_partitions: int | None = None) -> Ingest
     """Run the ingest over raw listing rows (16 text columns, bound by name)."""
     kept = dedup_reviews(complete_listings(raw))
     reviews = with_positions(kept, [F.col("review_id").asc()], "review_id_indexed", num_partitions)
+    # Rows kept is the size of the numbered table (already written); rows read and
+    # complete need one narrow aggregate over the raw rows, with no shuffle.
+    parsed = parse_listings(raw)
+    counts = parsed.agg(F.count(F.lit(1)).alias("rows_read"),
+                        F.count_if(is_complete(parsed)).alias("rows_complete")).withColumn(
+        "rows_kept", F.lit(reviews.count()).cast("bigint"))
     reviews = reviews.withColumn("review_id_indexed", F.col("review_id_indexed").cast("int"))
     dicts = fit_indexes(reviews, ["product_id", "user_id"], num_partitions)
     products, users = dicts["product_id"], dicts["user_id"]
@@ -44,7 +50,7 @@ def ingest_listings(raw: DataFrame, num_partitions: int | None = None) -> Ingest
     dictionaries = (products.select(F.lit("product").alias("kind"), "value", "code", "rows")
                     .unionByName(users.select(F.lit("user").alias("kind"), "value", "code", "rows"))
                     .unionByName(review_dict.select(F.lit("review").alias("kind"), "value", "code", "rows")))
-    return IngestResult(curated=curated, dictionaries=dictionaries, counts=stage_counts(raw))
+    return IngestResult(curated=curated, dictionaries=dictionaries, counts=counts)
 
 
 def decode_ids(curated: DataFrame, dictionaries: DataFrame) -> DataFrame:

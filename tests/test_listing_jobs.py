@@ -27,3 +27,12 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[1] for c in CASES])
 def test_job_matches_sql(spark, scale, job, sql):
     assert_same(job(spark, tables(scale)), sql_text(sql), tables(scale))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ingest_reports_stage_counts(spark, scale):
+    from listingflow.plans.ingest import ingest_listings
+    raw = spark.read.parquet(tables(scale) + "/listing_rows.parquet")
+    got = ingest_listings(raw).counts.first().asDict()
+    want = jobs.ingest_stage_counts_job(spark, tables(scale)).first().asDict()
+    assert got == want
