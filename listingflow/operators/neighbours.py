@@ -14,14 +14,16 @@ neighbours are found in two ways:
   Euclidean radius ``sqrt(2 - 2t)`` that holds every true neighbour of unit
   vectors. Three pivot vectors give each group three distances; by the triangle
   inequality a neighbour lies within the radius in each of them, so probing the
-  grid cells of side ``s`` that overlap that box finds all of them. Candidates
-  are checked with the exact dot product.
+  grid cells that overlap that box finds all of them. Grids come in levels of
+  halving cell size and each group probes the finest level that covers its
+  radius. Candidates are checked with the exact dot product.
 
 Group lists are then expanded to products: each product takes its own group's
 other members (similarity of the vector with itself) and the members of its
 group's neighbour groups, ranked by similarity rounded to 6 places, then code.
 """
 
+import math
 import random
 
 from pyspark.sql import Column, DataFrame, Window
@@ -148,27 +150,31 @@ def exact_pairs(vectors: DataFrame, approx_top: DataFrame, k: int) -> DataFrame:
     radius = F.sqrt(F.greatest(F.lit(0.0), F.lit(2.0) - 2 * (F.col("_t") - _MARGIN)))
     anchors = (placed.join(bounds.where(F.col("_self") > 0), "gid")
                .select("gid", "_d0", "_d1", "_d2", radius.alias("_r")))
-    typical, widest = anchors.agg(F.percentile_approx("_r", 0.5, 1000), F.max("_r")).first()
-    # Two grid resolutions: most anchors probe a fine grid around the typical radius,
-    # anchors with a much wider radius probe a coarse one; either way at most
-    # (2 * 2 + 1)^3 or (2 * 4 + 1)^3 cells per anchor.
-    fine = max(float(typical or 0.0), 1e-3)
-    coarse = max(float(widest or 0.0) / 4.0, fine)
-    members = placed.select(F.col("gid").alias("b"), *[F.col(f"_d{j}").alias(f"_e{j}") for j in range(3)])
-    candidates = None
-    for side, level in ((fine, F.col("_r") <= 2 * fine), (coarse, F.col("_r") > 2 * fine)):
-        cells = members.select("b", "_e0", "_e1", "_e2",
-                               *[F.floor(F.col(f"_e{j}") / side).cast("long").alias(f"_c{j}") for j in range(3)])
-        probes = anchors.where(level).select(F.col("gid").alias("a"), "_d0", "_d1", "_d2", "_r")
-        for j in range(3):
-            probes = probes.withColumn(f"_c{j}", F.explode(F.sequence(
-                F.floor((F.col(f"_d{j}") - F.col("_r")) / side).cast("long"),
-                F.floor((F.col(f"_d{j}") + F.col("_r")) / side).cast("long"))))
-        within = F.col("a") != F.col("b")
-        for j in range(3):
-            within = within & (F.abs(F.col(f"_d{j}") - F.col(f"_e{j}")) <= F.col("_r"))
-        found = probes.join(cells, ["_c0", "_c1", "_c2"]).where(within).select("a", "b")
-        candidates = found if candidates is None else candidates.unionByName(found)
+    tightest, widest = anchors.agg(F.min("_r"), F.max("_r")).first()
+    if widest is None:
+        return approx_top.select("a", "b", "similarity")
+    # A grid per level with sides widest / 2^level; each anchor probes the finest level
+    # whose side still covers its radius, so at most 3 cells per pivot distance (27 in
+    # all), and a dense crowd of groups is split as finely as its own radii require.
+    top_side = max(float(widest), 1e-6)
+    levels = max(0, min(30, int(math.floor(math.log2(top_side / max(float(tightest), 1e-6))))))
+    level = F.least(F.lit(levels), F.greatest(F.lit(0), F.floor(
+        F.log2(F.lit(top_side) / F.greatest(F.col("_r"), F.lit(1e-6)))).cast("int")))
+    side = F.lit(top_side) / F.pow(F.lit(2.0), F.col("_level"))
+    probes = anchors.select(F.col("gid").alias("a"), "_d0", "_d1", "_d2", "_r", level.alias("_level"))
+    for j in range(3):
+        probes = probes.withColumn(f"_c{j}", F.explode(F.sequence(
+            F.floor((F.col(f"_d{j}") - F.col("_r")) / side).cast("long"),
+            F.floor((F.col(f"_d{j}") + F.col("_r")) / side).cast("long"))))
+    # Every group is placed on every level (levels + 1 small rows per group).
+    cells = (placed.select(F.col("gid").alias("b"), *[F.col(f"_d{j}").alias(f"_e{j}") for j in range(3)],
+                           F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("_level"))
+             .select("b", "_e0", "_e1", "_e2", "_level",
+                     *[F.floor(F.col(f"_e{j}") / side).cast("long").alias(f"_c{j}") for j in range(3)]))
+    within = F.col("a") != F.col("b")
+    for j in range(3):
+        within = within & (F.abs(F.col(f"_d{j}") - F.col(f"_e{j}")) <= F.col("_r"))
+    candidates = probes.join(cells, ["_level", "_c0", "_c1", "_c2"]).where(within).select("a", "b")
     # Every group also meets the k + 1 smallest groups, which settles ties at similarity 0.
     smallest = [r.gid for r in vectors.select("gid").orderBy("gid").limit(k + 1).collect()]
     fill = (vectors.select(F.col("gid").alias("a"),
