@@ -5,7 +5,7 @@ from importlib import resources
 
 
 def sql_text(name: str) -> str:
-    """Text of the reference SQL ``<name>.sql`` kept beside the jobs (DuckDB dialect).
+    """Text of the check SQL ``<name>.sql`` kept beside the jobs (DuckDB dialect).
 
     Each statement states what a job returns over the named tables, as an
     independent check of the Spark plan.
