@@ -75,6 +75,28 @@ def fit_indexes(df: DataFrame, cols, num_partitions: int | None = None) -> dict[
     return {c: coded.where(F.col("_kind") == c).drop("_kind") for c in cols}
 
 
+def extend_index(dictionary: DataFrame, df: DataFrame, col: str,
+                 num_partitions: int | None = None) -> DataFrame:
+    """Keep every code of ``dictionary`` and give values of ``col`` it lacks new codes.
+
+    New values are numbered after the largest existing code, most frequent first,
+    ties by value, so codes stay stable keys across repeated ingests. ``rows``
+    becomes the count in ``df`` for values present there and keeps the saved count
+    otherwise.
+    """
+    counts = (df.where(F.col(col).isNotNull())
+              .groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("rows")))
+    next_code = dictionary.agg(F.max("code")).first()[0]
+    next_code = 0 if next_code is None else int(next_code) + 1
+    unseen = counts.join(dictionary.select("value"), "value", "left_anti")
+    fresh = with_positions(unseen, [F.col("rows").desc(), F.col("value").asc()], "_pos", num_partitions)
+    fresh = fresh.select("value", (F.col("_pos") + F.lit(next_code)).cast("int").alias("code"), "rows")
+    kept = (dictionary.select("value", "code", F.col("rows").alias("_saved"))
+            .join(counts, "value", "left")
+            .select("value", "code", F.coalesce("rows", "_saved").alias("rows")))
+    return kept.unionByName(fresh)
+
+
 def apply_index(df: DataFrame, dictionary: DataFrame, col: str, out_col: str,
                 on_unseen: str = "null") -> DataFrame:
     """Add ``out_col``, the code of ``col`` from ``dictionary``.

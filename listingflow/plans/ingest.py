@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from listingflow.operators.cleaning import (
     complete_listings, conform_schema, dedup_reviews, is_complete, parse_listings,
 )
-from listingflow.operators.encoding import apply_index, decode_index, fit_indexes, with_positions
+from listingflow.operators.encoding import (
+    apply_index, decode_index, extend_index, fit_indexes, with_positions,
+)
+from listingflow.sources.scratch import materialize
 from listingflow.schemas import CURATED_COLUMNS, CURATED_SCHEMA
 
 
@@ -28,8 +31,16 @@ class IngestResult:
     counts: DataFrame
 
 
-def ingest_listings(raw: DataFrame, num_partitions: int | None = None) -> IngestResult:
-    """Run the ingest over raw listing rows (16 text columns, bound by name)."""
+def ingest_listings(raw: DataFrame, num_partitions: int | None = None,
+                    saved: DataFrame | None = None) -> IngestResult:
+    """Run the ingest over raw listing rows (16 text columns, bound by name).
+
+    With ``saved`` dictionaries (as returned by an earlier run), existing codes are
+    kept and only unseen ids get new codes after each kind's largest code, so a
+    review keeps its code across ingests.
+    """
+    if saved is not None:
+        return _ingest_with_saved(raw, saved, num_partitions)
     kept = dedup_reviews(complete_listings(raw))
     reviews = with_positions(kept, [F.col("review_id").asc()], "review_id_indexed", num_partitions)
     # Rows kept is the size of the numbered table (already written); rows read and
@@ -53,6 +64,25 @@ def ingest_listings(raw: DataFrame, num_partitions: int | None = None) -> Ingest
     return IngestResult(curated=curated, dictionaries=dictionaries, counts=counts)
 
 
+def _ingest_with_saved(raw: DataFrame, saved: DataFrame, num_partitions: int | None) -> IngestResult:
+    kept = materialize(dedup_reviews(complete_listings(raw)), "kept-reviews")
+    extended = {}
+    coded = kept
+    for kind, col in (("product", "product_id"), ("user", "user_id"), ("review", "review_id")):
+        dictionary = saved.where(F.col("kind") == kind).select("value", "code", "rows")
+        extended[kind] = materialize(extend_index(dictionary, kept, col, num_partitions), f"{kind}-dictionary")
+        coded = apply_index(coded, extended[kind], col, f"{kind}_id_indexed")
+    dictionaries = None
+    for kind, d in extended.items():
+        one = d.select(F.lit(kind).alias("kind"), "value", "code", "rows")
+        dictionaries = one if dictionaries is None else dictionaries.unionByName(one)
+    parsed = parse_listings(raw)
+    counts = parsed.agg(F.count(F.lit(1)).alias("rows_read"),
+                        F.count_if(is_complete(parsed)).alias("rows_complete")).withColumn(
+        "rows_kept", F.lit(kept.count()).cast("bigint"))
+    return IngestResult(curated=conform_schema(coded, CURATED_SCHEMA), dictionaries=dictionaries, counts=counts)
+
+
 def decode_ids(curated: DataFrame, dictionaries: DataFrame) -> DataFrame:
     """Restore the raw product, user and review ids on curated rows from the dictionaries."""
     out = curated

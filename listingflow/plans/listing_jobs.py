@@ -132,3 +132,16 @@ def decode_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curated rows with their raw ids restored from the dictionaries of the same run."""
     result = ingest_listings(_listings(spark, tables_dir))
     return decode_ids(result.curated, result.dictionaries)
+
+
+def reingest_with_saved_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the listings, save the dictionaries, and ingest again reusing them.
+
+    The second run keeps every saved code, so its curated rows equal the first run's;
+    on a newer export, only ids it has not seen before would get new codes.
+    """
+    raw = _listings(spark, tables_dir)
+    first = ingest_listings(raw)
+    saved_path = new_location(spark, "dictionaries")
+    first.dictionaries.write.parquet(saved_path)
+    return ingest_listings(raw, saved=spark.read.parquet(saved_path)).curated
