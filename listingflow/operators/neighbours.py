@@ -131,7 +131,6 @@ def refine(top: DataFrame, vectors: DataFrame, k: int, rounds: int = 2) -> DataF
 
 def exact_pairs(vectors: DataFrame, approx_top: DataFrame, k: int) -> DataFrame:
     """Scored group pairs containing every group's true top ``k`` (see module notes)."""
-    spark = vectors.sparkSession
     norms = vectors.select("gid", dot(F.col("vector"), F.col("vector")).alias("_self"))
     found = approx_top.groupBy("a").agg(F.count(F.lit(1)).alias("_n"), F.min("similarity").alias("_t"))
     bounds = (norms.join(found.withColumnRenamed("a", "gid"), "gid", "left")
