@@ -78,8 +78,10 @@ def fit_price_model(train: DataFrame, label: str = "discounted_price", seed: int
 
 
 def save_model(model: PipelineModel, path: str) -> None:
+    """Save a fitted price model (MLlib format) to ``path``."""
     model.write().overwrite().save(path)
 
 
 def load_model(path: str) -> PipelineModel:
+    """Load a price model saved with :func:`save_model`."""
     return PipelineModel.load(path)
