@@ -136,3 +136,17 @@ def test_restart_and_replay_give_same_table(spark, scratch):
     got = jobs.scored_rows(table)
     want = jobs.price_stream_job(spark, tables("sf0.01"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_consumer_started_before_first_publish(spark, scratch):
+    from listingflow.plans.publish import publish_listings
+    topic = scratch + "/not-yet-published"
+    table = ServingTable(spark, scratch + "/serving")
+    ckpt = scratch + "/ckpt"
+    start_price_stream(spark, topic, table, ckpt, StubPriceModel()).awaitTermination()
+    assert table.read().count() == 0
+    docs = spark.read.parquet(tables("odd") + "/catalog_docs.parquet")
+    publish_listings(docs, topic, partitions=1, order_col="_id")
+    start_price_stream(spark, topic, table, ckpt, StubPriceModel()).awaitTermination()
+    want = docs.where("review_id_indexed is not null").select("review_id_indexed").distinct().count()
+    assert table.read().count() == want
