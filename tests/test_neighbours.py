@@ -51,3 +51,17 @@ def test_approximate_all_anchors_within_bounds(spark, scale):
         floor = want[a][-1][1]
         recall.append(sum(s >= floor - 1e-12 for _, s in listed) / len(listed))
     assert sum(recall) / len(recall) >= 0.9
+
+
+def test_candidate_plans_have_no_pair_joins(spark):
+    from listingflow.operators import neighbours as nb
+    from listingflow.operators.text import product_descriptions
+    docs = spark.read.parquet(tables("sf0.01") + "/catalog_docs.parquet")
+    members, vectors = nb.description_groups(product_descriptions(docs), "product_id_indexed", "about_product", 20)
+    pairs = nb.approximate_pairs(vectors, 20)
+    seeded = nb._top_groups(nb._scored(pairs, vectors), 20)
+    plans = [pairs, seeded, nb.refine(seeded, vectors, 20, rounds=1), nb.exact_pairs(vectors, seeded, 20)]
+    for df in plans:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+            assert node not in plan, node
