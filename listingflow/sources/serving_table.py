@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from listingflow.operators.cleaning import conformed_columns
 from listingflow.schemas import SERVING_KEY, SERVING_SCHEMA
+from listingflow.sources.collection import Endpoint
 
 ORDER_FIELDS = [
     T.StructField("_source", T.IntegerType(), True),
@@ -39,6 +40,30 @@ def latest_values(rows: DataFrame, key: str = SERVING_KEY) -> DataFrame:
     return resolved.select(*SERVING_SCHEMA.fieldNames())
 
 
+def upsert_to_index(scored: DataFrame, endpoint, key: str = SERVING_KEY) -> None:
+    """Upsert one batch into an external index through its Spark connector.
+
+    The batch is first resolved to one row per ``key`` (latest non-null values), so
+    the index receives each document once per batch. ``endpoint`` names the
+    connector format and options (for example ``Endpoint(format="es", options=
+    {"es.resource": "catalog", "es.nodes": ...})``); the document id and the upsert
+    operation are set from ``key``.
+    """
+    ep = endpoint if isinstance(endpoint, Endpoint) else Endpoint(path=endpoint)
+    rows = scored.select(
+        *conformed_columns(scored, SERVING_SCHEMA),
+        F.lit(MESSAGE_SOURCE).alias("_source"),
+        F.col("timestamp").alias("_timestamp"),
+        F.col("partition").cast("int").alias("_partition"),
+        F.col("offset").cast("long").alias("_offset")).where(F.col(key).isNotNull())
+    options = {"es.mapping.id": key, "es.write.operation": "upsert", **ep.options}
+    writer = latest_values(rows, key).write.format(ep.format).options(**options).mode("append")
+    if ep.path:
+        writer.save(ep.path)
+    else:
+        writer.save()
+
+
 class ServingTable:
     """A keyed serving table stored under ``path`` (see the module notes)."""
 

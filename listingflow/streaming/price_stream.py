@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from listingflow.operators.messages import KEPT, MALFORMED, NO_KEY, decode_payload
 from listingflow.operators.pricing import score_prices
 from listingflow.schemas import CURATED_COLUMNS
-from listingflow.sources.serving_table import ServingTable
+from listingflow.sources.serving_table import ServingTable, upsert_to_index
 from listingflow.sources.topic import read_topic, read_topic_stream
 
 
@@ -38,11 +38,18 @@ def set_aside_rows(classified: DataFrame) -> DataFrame:
 
 
 def write_batch(classified: DataFrame, batch_id: int, table: ServingTable, model,
-                quarantine_path: str | None = None) -> None:
-    """Score the kept messages of one batch into the table; set the rest aside."""
+                quarantine_path: str | None = None, index=None) -> None:
+    """Score the kept messages of one batch into the table; set the rest aside.
+
+    With ``index`` (a connector endpoint), the batch is also upserted into that
+    external index, one document per review code.
+    """
     classified = classified.persist()
     try:
-        table.upsert(score_prices(kept_rows(classified), model), batch_id)
+        scored = score_prices(kept_rows(classified), model)
+        table.upsert(scored, batch_id)
+        if index is not None:
+            upsert_to_index(scored, index)
         if quarantine_path:
             (set_aside_rows(classified).withColumn("batch", F.lit(batch_id).cast("long"))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -68,7 +75,7 @@ def run_stream(stream: DataFrame, sink, checkpoint: str, available_now: bool = T
 def start_price_stream(spark: SparkSession, topic, table: ServingTable, checkpoint: str, model,
                        quarantine_path: str | None = None, available_now: bool = True,
                        processing_time: str | None = None,
-                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+                       max_files_per_trigger: int | None = None, index=None) -> StreamingQuery:
     """Start the price stream from ``topic`` into ``table`` (checkpointed at ``checkpoint``).
 
     ``available_now`` processes what is on the topic and stops; otherwise the query
@@ -78,7 +85,7 @@ def start_price_stream(spark: SparkSession, topic, table: ServingTable, checkpoi
     classified = classify_records(read_topic_stream(spark, topic, max_files_per_trigger=max_files_per_trigger))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, table, model, quarantine_path)
+        write_batch(batch, batch_id, table, model, quarantine_path, index)
 
     return run_stream(classified, sink, checkpoint, available_now, processing_time)
 

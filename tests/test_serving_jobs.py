@@ -150,3 +150,15 @@ def test_consumer_started_before_first_publish(spark, scratch):
     start_price_stream(spark, topic, table, ckpt, StubPriceModel()).awaitTermination()
     want = docs.where("review_id_indexed is not null").select("review_id_indexed").distinct().count()
     assert table.read().count() == want
+
+
+def test_batches_also_reach_an_external_index(spark, scratch):
+    from listingflow.sources.collection import Endpoint
+    # A Parquet folder stands in for the index connector here.
+    index = Endpoint(path=scratch + "/index", format="parquet")
+    topic = spark.read.parquet(tables("odd") + "/topic_messages.parquet")
+    table = ServingTable(spark, scratch + "/serving").create()
+    write_batch(classify_records(topic), 0, table, StubPriceModel(), index=index)
+    written = spark.read.parquet(scratch + "/index")
+    assert written.count() == written.select("review_id_indexed").distinct().count()
+    assert written.exceptAll(table.read()).count() == 0 and table.read().exceptAll(written).count() == 0
