@@ -7,13 +7,21 @@ document with digests in place of long results.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingflow.llm import exact_dedup, mixing, quality_rules, sharding
+from listingflow.llm import (
+    byte_bpe, exact_dedup, language_id, mixing, near_dedup, quality_model, quality_rules, repeats,
+    sharding, token_counts,
+)
+from listingflow.llm.vocabulary import vocabulary_path
 from listingflow.sources.tables import read_table
 
 #: Weights of the sources, in order of their names, dealt again and again.
 SOURCE_WEIGHTS = (3, 1, 2)
 #: Shards that ``shard_documents`` fills.
 SHARD_NAMES = tuple(f"shard-{n:03d}" for n in range(128))
+#: The vocabulary that texts are encoded with.
+VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+#: The least quality score of a good text.
+GOOD_SCORE = 0.3
 
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,3 +46,50 @@ def mark_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each document, the one of its equal texts that stays, and how many there are."""
     return exact_dedup.mark_copies(read_table(spark, tables_dir, "documents")).select(
         F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document keeps when every repeated string of 200 bytes is removed everywhere."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs).select(
+        F.col("id").alias("doc_id"), "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mark_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to, named by its smallest doc_id."""
+    return near_dedup.near_classes(read_table(spark, tables_dir, "documents")).select(
+        F.col("id").alias("doc_id"), "class_id", "class_size", (F.col("id") == F.col("class_id")).alias("kept"))
+
+
+def count_section_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of each document and of each of its lines."""
+    docs = read_table(spark, tables_dir, "documents")
+    return token_counts.count_tokens(docs, vocabulary_path(VOCABULARY)).withColumnRenamed("id", "doc_id")
+
+
+def tokenize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the text that they decode to."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    path = vocabulary_path(VOCABULARY)
+    encoded = byte_bpe.encode(docs, path).select("doc_id", "n_tokens", "token_ids")
+    return byte_bpe.decode(encoded, path).select(
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learned from three of four folds of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = language_id.fold(F.col("doc_id"), 4) == 2
+    learned = language_id.learn_languages(docs.where(~held_out))
+    return language_id.identify(docs.select("doc_id", "text", held_out.alias("held_out")), learned).drop("text")
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of each document, learned from four of five folds of the labels."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels")
+    model = quality_model.train(docs, labels.where(language_id.fold(F.col("doc_id"), 5) != 0))
+    scored = quality_model.score(docs, model)
+    return scored.select("doc_id", (language_id.fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))

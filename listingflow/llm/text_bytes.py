@@ -61,12 +61,12 @@ def byte_codes() -> np.ndarray:
 
 def gram_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of the ``length`` bytes from each position on; ``length`` is a power of two."""
-    hashes, step, done = byte_codes()[data], np.uint64(_STEP), 1
+    hashes, step, done = byte_codes()[data], _STEP, 1
     while done < length:
         if len(hashes) <= done:
             return hashes[:0]
-        hashes = hashes[:-done] * step + hashes[done:]
-        step = (step * step) | np.uint64(1)
+        hashes = hashes[:-done] * np.uint64(step) + hashes[done:]
+        step = step * step % 2**64 | 1
         done *= 2
     return mixed(hashes)
 
