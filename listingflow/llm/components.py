@@ -1,21 +1,28 @@
 """Connected groups of a graph whose links are rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
     """``node`` and ``group`` for each node in ``links`` (columns a and b); a group is named by one of its nodes.
 
-    In each round every node joins the smallest of its neighbours and itself, and links between joined
-    nodes become the next, smaller graph, until none is left. Each round's rows are written to the
+    In each round every node joins the first of its neighbours and itself, in an order drawn for the
+    round, and links between joined nodes become the next graph. It has a fraction of the nodes, also
+    for long chains, until no link is left. Each round's rows are written to the
     checkpoint folder, so that neither the plan nor a lost executor's work grows with the rounds.
     """
     links = links.where("a <> b").select("a", "b").distinct().checkpoint()
-    groups = None
+    groups, turn = None, 0
+
+    def drawn(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(turn), node).alias("draw"), F.col(node).alias("node"))
+
     while not links.isEmpty():
         both = links.union(links.select("b", "a"))
-        joined = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least")).checkpoint()
+        first = both.groupBy("a").agg(F.min(drawn("b")).alias("first"))
+        joined = first.select("a", F.least("first", drawn("a"))["node"].alias("least")).checkpoint()
+        turn += 1
         of_a = joined.select("a", F.col("least").alias("least_a"))
         of_b = joined.select(F.col("a").alias("b"), F.col("least").alias("least_b"))
         if groups is None:
