@@ -48,7 +48,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The token ids of each text, in place of the text."""
-    return byte_bpe.encode(docs, vocabulary_path(VOCABULARY)).drop("text", "n_chars")
+    return byte_bpe.encode(docs, vocabulary_path(VOCABULARY)).drop("n_chars")
 
 
 STAGES = [

@@ -106,7 +106,10 @@ def _tokens(path: str) -> dict[int, bytes]:
 
 
 def encode(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
-    """``docs`` with ``n_tokens`` and ``token_ids``, the ids as unsigned 32-bit integers, lowest byte first."""
+    """``docs`` with ``n_tokens`` and ``token_ids`` in place of the text.
+
+    The ids are unsigned 32-bit integers, lowest byte first.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         to_ids = encoder(vocabulary)
         for batch in small_pieces(batches, 1, PIECE_BYTES):
@@ -119,7 +122,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
 
 
 def decode(docs: DataFrame, vocabulary: str, token_ids: str = "token_ids") -> DataFrame:
-    """``docs`` with ``decoded``, the bytes of the tokens in column ``token_ids``; null ids give none."""
+    """``docs`` with ``decoded``, the bytes of the tokens, in place of column ``token_ids``; null ids give none."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _tokens(vocabulary)
         for batch in small_pieces(batches, 1, PIECE_BYTES):
@@ -130,8 +133,8 @@ def decode(docs: DataFrame, vocabulary: str, token_ids: str = "token_ids") -> Da
 
 
 def _mapped(docs: DataFrame, column: str, run: Callable, results: dict[str, str]) -> DataFrame:
-    """``docs`` with the columns that ``run`` makes from one column; the others pass through as one struct."""
-    others = [c for c in docs.columns if c.lower() not in results]
+    """``docs`` with the columns that ``run`` makes in place of one; the others pass through as one struct."""
+    others = [c for c in docs.columns if c.lower() not in {column.lower(), *results}]
     packed = docs.select(F.struct(F.lit(0).alias("0"), *[docs[c] for c in others]).alias("row"), docs[column].alias("input"))
     made = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in results.items()))
     return packed.mapInArrow(run, StructType([packed.schema["row"], *made])).select(*[F.col("row")[c].alias(c) for c in others], *results)

@@ -72,9 +72,9 @@ def tokenize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     path = vocabulary_path(VOCABULARY)
-    encoded = byte_bpe.encode(docs, path).select("doc_id", "n_tokens", "token_ids")
+    encoded = byte_bpe.encode(docs, path).withColumn("ids_sha256", F.sha2("token_ids", 256))
     return byte_bpe.decode(encoded, path).select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
