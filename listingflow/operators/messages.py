@@ -16,8 +16,11 @@ from pyspark.sql import types as T
 from listingflow.schemas import CURATED_COLUMNS, CURATED_SCHEMA
 
 CORRUPT = "_corrupt_record"
-_DECODE_SCHEMA = T.StructType(CURATED_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType(), True)])
-_STRICT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "false"}
+# The payload is parsed as the only element of a list, so text before or after the object is an error.
+_DECODE_SCHEMA = T.StructType([
+    T.StructField("m", T.ArrayType(CURATED_SCHEMA), True), T.StructField(CORRUPT, T.StringType(), True)])
+_STRICT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "false",
+           "allowSingleQuotes": "false"}
 _LENIENT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 # One JSON object, possibly surrounded by JSON whitespace.
 _OBJECT_SHAPE = r"(?s)^[ \t\n\r]*\{.*\}[ \t\n\r]*$"
@@ -44,13 +47,14 @@ def _payload_text(value_col: str = "value") -> F.Column:
 def decode_payload(df: DataFrame, value_col: str = "value", strict: bool = True) -> DataFrame:
     """Add ``msg`` (the parsed curated struct) and ``status`` (empty/malformed/no_key/kept)."""
     text = _payload_text(value_col)
-    parsed = F.from_json(text, _DECODE_SCHEMA, _STRICT if strict else _LENIENT)
+    parsed = F.from_json(F.concat(F.lit('{"m":['), text, F.lit("]}")), _DECODE_SCHEMA, _STRICT if strict else _LENIENT)
     status = (F.when(F.col(value_col).isNull() | (F.length(text) == 0), F.lit(EMPTY))
-              .when(F.col("msg").isNull() | F.col(f"msg.{CORRUPT}").isNotNull()
-                    | ~text.rlike(_OBJECT_SHAPE), F.lit(MALFORMED))
+              .when(F.col("msg").isNull() | ~text.rlike(_OBJECT_SHAPE), F.lit(MALFORMED))
               .when(F.col("msg.review_id_indexed").isNull(), F.lit(NO_KEY))
               .otherwise(F.lit(KEPT)))
-    return df.withColumn("msg", parsed).withColumn("status", status)
+    one = F.col(f"_parsed.{CORRUPT}").isNull() & (F.size("_parsed.m") == 1)
+    return (df.withColumn("_parsed", parsed).withColumn("msg", F.when(one, F.get("_parsed.m", F.lit(0))))
+            .drop("_parsed").withColumn("status", status))
 
 
 def drop_empty_messages(df: DataFrame, value_col: str = "value") -> DataFrame:

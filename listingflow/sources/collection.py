@@ -32,10 +32,13 @@ def read_collection(spark: SparkSession, endpoint, schema: T.StructType = CURATE
     """Scan the whole collection, conformed to ``schema`` by exact field name.
 
     Fields outside the schema (such as a document ``_id``) are discarded and absent
-    ones read as null; values, nulls and empty lists are kept as stored.
+    ones read as null; values, nulls and empty lists are kept as stored. The columns of
+    all Parquet files count, not only those of the first; a connector gets the schema.
     """
     ep = _as_endpoint(endpoint)
-    reader = spark.read.format(ep.format).options(**ep.options)
+    reader = spark.read.format(ep.format)
+    reader = reader.option("mergeSchema", True) if ep.format == "parquet" else reader.schema(schema)
+    reader = reader.options(**ep.options)
     df = reader.load(ep.path) if ep.path else reader.load()
     return conform_schema(df, schema)
 

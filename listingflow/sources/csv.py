@@ -27,15 +27,16 @@ def _fs(spark: SparkSession, path: str):
 
 
 def list_data_files(spark: SparkSession, path: str) -> list[str]:
-    """Data files under ``path`` (a file, a folder or a glob), skipping hidden and marker files."""
+    """Data files at any depth below ``path`` (a file, a folder or a glob), without hidden ones and markers."""
     jvm, p, fs = _fs(spark, path)
     out = []
     for status in fs.globStatus(p) or []:
-        children = fs.listStatus(status.getPath()) if status.isDirectory() else [status]
-        for child in children:
-            name = child.getPath().getName()
-            if child.isFile() and not name.startswith(("_", ".")):
-                out.append(child.getPath().toString())
+        root = status.getPath().toString()
+        files = fs.listFiles(status.getPath(), True)
+        while files.hasNext():
+            found = files.next().getPath().toString()
+            if not any(part.startswith(("_", ".")) for part in found[len(root):].split("/")):
+                out.append(found)
     return sorted(out)
 
 
@@ -58,9 +59,12 @@ def read_csv(spark: SparkSession, path: str, columns=RAW_COLUMNS, multi_line: bo
 
     A quote inside a value is escaped by doubling it; an empty field (quoted or
     not) reads as null. Columns missing from a file read as null; extra ones are
-    dropped. No type is inferred.
+    dropped. No type is inferred. A path without files is an error, so that a mistyped
+    one is never taken for an empty export.
     """
     files = list_data_files(spark, path)
+    if not files:
+        raise FileNotFoundError(f"no CSV files under {path}")
     layouts: dict[tuple[str, ...], list[str]] = {}
     for f in files:
         layouts.setdefault(header_of(spark, f, sep), []).append(f)
@@ -71,8 +75,6 @@ def read_csv(spark: SparkSession, path: str, columns=RAW_COLUMNS, multi_line: bo
               .option("escape", '"').option("sep", sep).option("enforceSchema", True).csv(group))
         parts.append(df.select(*[F.col(f"`{c}`") if c in header else F.lit(None).cast("string").alias(c)
                                  for c in columns]))
-    if not parts:
-        return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType(), True) for c in columns]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -1,11 +1,11 @@
 """The serving table: one row per review code, the latest values per column.
 
 Parquet has no in-place update, so the table is kept as a log of upserted rows,
-one folder per batch (``batch=<id>``), and resolved when read: for every review
+one folder per writer and batch, and resolved when read: for every review
 code and every column, the latest non-null value wins, ordered by source (an
 imported snapshot before messages), then message timestamp, partition and
-offset. Writing a batch replaces only that batch's folder (dynamic partition
-overwrite), so a batch written again after a failure changes nothing, and the
+offset. Writing a batch replaces only that writer's folder for it (dynamic partition
+overwrite), so writers that number their batches alike never meet, and a batch written again after a failure changes nothing, and the
 resolution does not depend on how messages were grouped into batches.
 
 To serve from a real index instead, write each resolved batch with that index's
@@ -26,9 +26,10 @@ ORDER_FIELDS = [
     T.StructField("_partition", T.IntegerType(), True),
     T.StructField("_offset", T.LongType(), True),
 ]
-LOG_SCHEMA = T.StructType(SERVING_SCHEMA.fields + ORDER_FIELDS + [T.StructField("batch", T.LongType(), True)])
+LOG_SCHEMA = T.StructType(SERVING_SCHEMA.fields + ORDER_FIELDS + [
+    T.StructField("writer", T.StringType(), True), T.StructField("batch", T.LongType(), True)])
 SNAPSHOT_SOURCE, MESSAGE_SOURCE = 0, 1
-SNAPSHOT_BATCH = -1
+SNAPSHOT_WRITER = "snapshot"
 
 
 def latest_values(rows: DataFrame, key: str = SERVING_KEY) -> DataFrame:
@@ -72,23 +73,24 @@ class ServingTable:
         self.path = path.rstrip("/")
         self.log_path = f"{self.path}/log"
 
-    def _write(self, rows: DataFrame, batch_id: int) -> None:
-        (rows.withColumn("batch", F.lit(batch_id).cast("long"))
+    def _write(self, rows: DataFrame, writer: str, batch_id: int) -> None:
+        (rows.withColumn("writer", F.lit(writer)).withColumn("batch", F.lit(batch_id).cast("long"))
          .select(*LOG_SCHEMA.fieldNames())
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(self.log_path))
+         .partitionBy("writer", "batch").parquet(self.log_path))
 
     def create(self) -> "ServingTable":
         """Create the table empty (its schema is fixed), or keep it if it exists."""
         empty = self.spark.createDataFrame([], LOG_SCHEMA)
-        empty.write.mode("append").partitionBy("batch").parquet(self.log_path)
+        empty.write.mode("append").partitionBy("writer", "batch").parquet(self.log_path)
         return self
 
-    def upsert(self, scored: DataFrame, batch_id: int) -> None:
-        """Merge scored message rows, keyed by review code, as batch ``batch_id``.
+    def upsert(self, scored: DataFrame, batch_id: int, writer: str = "upsert") -> None:
+        """Merge scored message rows, keyed by review code, as batch ``batch_id`` of ``writer``.
 
         ``scored`` holds the serving columns plus ``timestamp``, ``partition`` and
-        ``offset`` of each message. Writing the same batch again replaces it.
+        ``offset`` of each message. Writing the same batch again replaces it, so each run
+        that counts its batches anew needs a ``writer`` name of its own.
         """
         rows = scored.select(
             *conformed_columns(scored, SERVING_SCHEMA),
@@ -96,7 +98,7 @@ class ServingTable:
             F.col("timestamp").alias("_timestamp"),
             F.col("partition").cast("int").alias("_partition"),
             F.col("offset").cast("long").alias("_offset"))
-        self._write(rows.where(F.col(SERVING_KEY).isNotNull()), batch_id)
+        self._write(rows.where(F.col(SERVING_KEY).isNotNull()), writer, batch_id)
 
     def import_snapshot(self, snapshot: DataFrame) -> None:
         """Load an existing index snapshot; any message value later overrides it."""
@@ -106,7 +108,7 @@ class ServingTable:
             F.lit(None).cast("timestamp").alias("_timestamp"),
             F.lit(None).cast("int").alias("_partition"),
             F.lit(None).cast("long").alias("_offset"))
-        self._write(rows.where(F.col(SERVING_KEY).isNotNull()), SNAPSHOT_BATCH)
+        self._write(rows.where(F.col(SERVING_KEY).isNotNull()), SNAPSHOT_WRITER, 0)
 
     def read(self) -> DataFrame:
         """The resolved table: one row per review code, serving columns."""
@@ -116,4 +118,4 @@ class ServingTable:
     def purge(self) -> None:
         """Remove every row and keep the table (and its fixed schema)."""
         empty = self.spark.createDataFrame([], LOG_SCHEMA)
-        empty.write.mode("overwrite").partitionBy("batch").parquet(self.log_path)
+        empty.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("writer", "batch").parquet(self.log_path)

@@ -2,11 +2,14 @@
 
 Each micro-batch is decoded on the executors, split into kept messages and the
 rest, scored with the price model as a whole batch, and merged into the serving
-table under the batch id. Progress is recorded in a checkpoint, so a restarted
-query resumes after the last committed batch; writes are keyed by batch id, so a
-batch that runs again after a failure leaves the same result.
+table under the writer and the batch id. Progress is recorded in a checkpoint, so a restarted
+query resumes after the last committed batch. The writer of a stream is named in its
+checkpoint and each backfill is a writer of its own, so a batch that runs again after a failure leaves the same result.
 """
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,7 +41,7 @@ def set_aside_rows(classified: DataFrame) -> DataFrame:
 
 
 def write_batch(classified: DataFrame, batch_id: int, table: ServingTable, model,
-                quarantine_path: str | None = None, index=None) -> None:
+                quarantine_path: str | None = None, index=None, writer: str = "upsert") -> None:
     """Score the kept messages of one batch into the table; set the rest aside.
 
     With ``index`` (a connector endpoint), the batch is also upserted into that
@@ -47,13 +50,14 @@ def write_batch(classified: DataFrame, batch_id: int, table: ServingTable, model
     classified = classified.persist()
     try:
         scored = score_prices(kept_rows(classified), model)
-        table.upsert(scored, batch_id)
+        table.upsert(scored, batch_id, writer)
         if index is not None:
             upsert_to_index(scored, index)
         if quarantine_path:
-            (set_aside_rows(classified).withColumn("batch", F.lit(batch_id).cast("long"))
+            (set_aside_rows(classified)
+             .withColumn("writer", F.lit(writer)).withColumn("batch", F.lit(batch_id).cast("long"))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch").parquet(quarantine_path))
+             .partitionBy("writer", "batch").parquet(quarantine_path))
     finally:
         classified.unpersist()
 
@@ -75,25 +79,33 @@ def run_stream(stream: DataFrame, sink, checkpoint: str, available_now: bool = T
 def start_price_stream(spark: SparkSession, topic, table: ServingTable, checkpoint: str, model,
                        quarantine_path: str | None = None, available_now: bool = True,
                        processing_time: str | None = None,
-                       max_files_per_trigger: int | None = None, index=None) -> StreamingQuery:
+                       max_files_per_trigger: int | None = None, index=None,
+                       starting: str = "earliest") -> StreamingQuery:
     """Start the price stream from ``topic`` into ``table`` (checkpointed at ``checkpoint``).
 
     ``available_now`` processes what is on the topic and stops; otherwise the query
-    runs until stopped, triggered every ``processing_time``.
+    runs until stopped, triggered every ``processing_time``. ``starting`` is where a new
+    checkpoint begins on a Kafka topic.
     """
     table.create()
-    classified = classify_records(read_topic_stream(spark, topic, max_files_per_trigger=max_files_per_trigger))
+    classified = classify_records(read_topic_stream(spark, topic, starting, max_files_per_trigger))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, table, model, quarantine_path, index)
+        write_batch(batch, batch_id, table, model, quarantine_path, index, _stream_id(spark, checkpoint))
 
     return run_stream(classified, sink, checkpoint, available_now, processing_time)
 
 
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The identifier that Spark gives a stream when its checkpoint is new, and keeps there."""
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()["value"])["id"]
+
+
 def backfill(spark: SparkSession, topic, table: ServingTable, model, batch_id: int = 0) -> None:
     """Score the whole topic in one batch run into the table (same rules as the stream)."""
     table.create()
-    write_batch(classify_records(read_topic(spark, topic)), batch_id, table, model)
+    write_batch(classify_records(read_topic(spark, topic)), batch_id, table, model,
+                writer=f"backfill-{uuid.uuid4().hex}")
 
 
 def start_message_counts(spark: SparkSession, topic, log_path: str, checkpoint: str,
