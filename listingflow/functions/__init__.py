@@ -1,6 +1,5 @@
-"""Column-to-Column functions: number parsing, category splitting, term hashing."""
+"""Column-to-Column functions: number parsing, category splitting."""
 
-from listingflow.functions.hashing import murmur3_32, term_bucket
 from listingflow.functions.parsing import (
     is_blank,
     parse_count,
@@ -11,6 +10,5 @@ from listingflow.functions.parsing import (
 )
 
 __all__ = [
-    "murmur3_32", "term_bucket", "is_blank", "parse_count", "parse_percent",
-    "parse_price", "parse_rating", "split_category",
+    "is_blank", "parse_count", "parse_percent", "parse_price", "parse_rating", "split_category",
 ]

@@ -10,16 +10,6 @@ from listingflow.functions.parsing import (
 from listingflow.schemas import FLOAT_COLUMNS, PARSED_COLUMNS, RAW_COLUMNS
 
 
-def drop_columns(df: DataFrame, cols) -> DataFrame:
-    """Remove the named columns (names that are absent are ignored)."""
-    return df.drop(*cols)
-
-
-def select_columns(df: DataFrame, cols) -> DataFrame:
-    """Keep the named columns, in the given order."""
-    return df.select(*cols)
-
-
 def rename_column(df: DataFrame, old: str, new: str) -> DataFrame:
     """Rename ``old`` to ``new``; a frame without ``old`` is returned unchanged."""
     return df.withColumnRenamed(old, new) if old in df.columns else df

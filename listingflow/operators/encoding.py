@@ -98,11 +98,11 @@ def extend_index(dictionary: DataFrame, df: DataFrame, col: str,
 
 
 def apply_index(df: DataFrame, dictionary: DataFrame, col: str, out_col: str,
-                on_unseen: str = "null") -> DataFrame:
+                on_unseen: str = "error") -> DataFrame:
     """Add ``out_col``, the code of ``col`` from ``dictionary``.
 
-    ``on_unseen`` is ``"null"`` (unknown values get a null code) or ``"error"``
-    (fail the job, as ``StringIndexer`` does by default). The join is an equi-join
+    ``on_unseen`` is ``"error"`` (a value without a code fails the job, as it does
+    with ``StringIndexer``) or ``"null"`` (it gets a null code). The join is an equi-join
     on the value; adaptive execution broadcasts the dictionary when its measured
     size is small and otherwise uses a sort-merge join with skew splitting.
     """

@@ -53,7 +53,8 @@ def decode_payload(df: DataFrame, value_col: str = "value", strict: bool = True)
               .when(F.col("msg.review_id_indexed").isNull(), F.lit(NO_KEY))
               .otherwise(F.lit(KEPT)))
     one = F.col(f"_parsed.{CORRUPT}").isNull() & (F.size("_parsed.m") == 1)
-    return (df.withColumn("_parsed", parsed).withColumn("msg", F.when(one, F.get("_parsed.m", F.lit(0))))
+    # A generated column is computed once, however many expressions and filters read it.
+    return (df.select("*", F.explode_outer(F.array(parsed)).alias("_parsed")).withColumn("msg", F.when(one, F.get("_parsed.m", F.lit(0))))
             .drop("_parsed").withColumn("status", status))
 
 

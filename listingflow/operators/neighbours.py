@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingflow.operators.encoding import with_positions
-from listingflow.operators.text import TextVectors, dense_vectors
+from listingflow.operators.text import TextVectors
 from listingflow.sources.scratch import materialize
 
 _MARGIN = 1e-6
@@ -56,10 +56,10 @@ def description_groups(descriptions: DataFrame, id_col: str, text_col: str, widt
     Vectors are computed per product (IDF counts products) and each group takes
     the vector of its smallest product.
     """
-    groups = descriptions.groupBy(text_col).agg(F.min(id_col).alias("gid"))
-    members = descriptions.join(groups, text_col).select(F.col(id_col).alias("pid"), "gid")
-    vectors = TextVectors(descriptions, id_col, width)
-    per_product = dense_vectors(vectors.entries, id_col, width)
+    keyed = descriptions.select(id_col, F.unhex(F.sha2(text_col, 256)).alias("text_key"))
+    groups = keyed.groupBy("text_key").agg(F.min(id_col).alias("gid"))
+    members = keyed.join(groups, "text_key").select(F.col(id_col).alias("pid"), "gid")
+    per_product = TextVectors(descriptions, id_col, width, text_col).dense()
     group_vectors = (per_product.join(groups.select(F.col("gid").alias(id_col), "gid"), id_col, "left_semi")
                      .select(F.col(id_col).alias("gid"), "vector"))
     return members, group_vectors

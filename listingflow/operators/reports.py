@@ -7,6 +7,8 @@ counts are rewritten by the optimizer into a de-duplicating aggregate followed b
 a partial count, which keeps that property.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,14 +91,16 @@ def review_code_collisions(docs: DataFrame) -> DataFrame:
 
 
 def approx_distinct_reviewers(docs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per product: exact documents and a HyperLogLog++ estimate of distinct user codes.
+    """Per product: exact documents and a HyperLogLog estimate of distinct user codes.
 
-    ``rsd`` is the relative standard deviation of the estimate; the sketch is a
-    fixed-size aggregation buffer, so memory per product does not grow with users.
+    ``rsd`` is the relative standard deviation of the estimate. A sketch lists its
+    values while they are few and has a fixed size after that, so products with few
+    reviewers take little memory and popular ones no more than a bound.
     """
+    bits = math.ceil(2 * math.log2(1.04 / rsd))
     return (docs.groupBy("product_id_indexed")
             .agg(F.count(F.lit(1)).alias("docs"),
-                 F.approx_count_distinct("user_id_indexed", rsd).alias("reviewers")))
+                 F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id_indexed", bits)), F.lit(0)).alias("reviewers")))
 
 
 def approx_price_quantiles(docs: DataFrame, accuracy: int = 10000) -> DataFrame:

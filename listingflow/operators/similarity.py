@@ -1,23 +1,76 @@
 """Cosine similarity of unit TF-IDF vectors, ranking, and duplicate descriptions."""
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.linalg import Vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingflow.operators.encoding import with_positions
 
+#: Vectors in one block when many anchors are compared with all texts.
+ANCHOR_BLOCK = 2048
+
 
-def anchor_similarity(entries: DataFrame, anchor_entries: DataFrame, id_cols) -> DataFrame:
-    """``(id..., similarity)``: dot product of every vector with the anchor's.
+def anchor_similarity(vectors: DataFrame, anchor: Vector, id_cols) -> DataFrame:
+    """``(id..., similarity)``: dot product of every unit vector with the anchor's.
 
-    ``anchor_entries`` are the ``(bucket, value)`` rows of one vector, so the
-    broadcast is bounded by one text's buckets. Texts sharing no bucket with the
-    anchor score 0; with no anchor rows every score is 0.
+    Each row is scored where it lies; only the one anchor vector travels.
     """
     ids = [id_cols] if isinstance(id_cols, str) else list(id_cols)
-    anchor = F.broadcast(anchor_entries.select("bucket", F.col("value").alias("_anchor_value")))
-    joined = entries.join(anchor, "bucket", "left")
-    return joined.groupBy(*ids).agg(F.sum(
-        F.col("value") * F.coalesce(F.col("_anchor_value"), F.lit(0.0))).cast("double").alias("similarity"))
+    products = ElementwiseProduct(scalingVec=anchor, inputCol="vector", outputCol="products").transform(vectors)
+    return products.select(*ids, F.aggregate(
+        F.unwrap_udt("products")["values"], F.lit(0.0), lambda total, x: total + x).alias("similarity"))
+
+
+def similar_to_anchors(vectors: DataFrame, anchors: DataFrame, id_col: str, k: int = 20,
+                       block: int = ANCHOR_BLOCK) -> DataFrame:
+    """For each anchor the ``k`` most similar texts: ``(anchor_id, id, similarity, rank)``.
+
+    ``vectors`` holds ``id_col`` and a dense ``vector``; ``anchors`` lists ids in
+    ``id_col``, where repeats and ids without a vector count for nothing. Both sides are
+    cut into blocks of about ``block`` vectors. A task multiplies one pair of blocks and
+    keeps ``k`` candidates for each anchor, so neither the anchors nor the catalogue
+    need to fit in one task.
+    """
+    wanted = vectors.join(anchors.select(id_col).distinct(), id_col, "left_semi")
+    text_blocks = max(1, math.ceil(vectors.count() / block))
+    anchor_blocks = max(1, math.ceil(wanted.count() / block))
+
+    def in_blocks(rows: DataFrame, blocks: int, name: str) -> DataFrame:
+        members = F.collect_list(F.struct(F.col(id_col).alias("id"), "vector"))
+        return (rows.groupBy(F.pmod(F.xxhash64(id_col), F.lit(blocks)).alias(f"{name}_block"))
+                .agg(members.alias(name)).select(
+                    f"{name}_block", F.col(f"{name}.id").alias(f"{name}_ids"),
+                    F.flatten(f"{name}.vector").alias(f"{name}_values")))
+
+    texts = in_blocks(vectors, text_blocks, "text")
+    asked = in_blocks(wanted, anchor_blocks, "anchor").withColumn(
+        "text_block", F.explode(F.sequence(F.lit(0), F.lit(text_blocks - 1)).cast("array<long>")))
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                anchor_ids, anchor_values, text_ids, text_values = (
+                    column[row].values.to_numpy(zero_copy_only=False) for column in batch.columns)
+                scores = anchor_values.reshape(len(anchor_ids), -1) @ text_values.reshape(len(text_ids), -1).T
+                places = np.floor(scores * 1e6 + 0.5).astype(np.int64)
+                first = np.stack([np.lexsort((text_ids, -line))[:k] for line in places])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(anchor_ids, first.shape[1])), pa.array(text_ids[first].ravel()),
+                     pa.array(np.take_along_axis(scores, first, 1).ravel()),
+                     pa.array(np.take_along_axis(places, first, 1).ravel())], ["anchor_id", id_col, "similarity", "place"])
+
+    kind = vectors.schema[id_col].dataType.simpleString()
+    found = asked.join(texts, "text_block").select("anchor_ids", "anchor_values", "text_ids", "text_values").mapInArrow(
+        best, f"anchor_id {kind}, {id_col} {kind}, similarity double, place long")
+    order = Window.partitionBy("anchor_id").orderBy(F.col("place").desc(), F.col(id_col).asc())
+    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("anchor_id", id_col, "similarity", "rank"))
 
 
 def similarity_order(id_cols) -> list[Column]:
@@ -45,10 +98,11 @@ def duplicate_groups(descriptions: DataFrame, id_col: str = "product_id_indexed"
     """Products whose description equals another product's: ``(id, group_id, group_size)``.
 
     Groups are aggregated (with partial aggregation, so one very common text is
-    combined before the shuffle) and joined back on the text.
+    combined before the shuffle) and joined back on the text's SHA-256.
     """
-    groups = (descriptions.groupBy(text_col)
+    descriptions = descriptions.select(id_col, F.unhex(F.sha2(text_col, 256)).alias("text_key"))
+    groups = (descriptions.groupBy("text_key")
               .agg(F.min(id_col).alias("group_id"), F.count(F.lit(1)).alias("group_size"))
               .where(F.col("group_size") >= 2))
-    return (descriptions.join(groups, text_col)
+    return (descriptions.join(groups, "text_key")
             .select(id_col, F.col("group_id").cast("int").alias("group_id"), "group_size"))

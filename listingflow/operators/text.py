@@ -1,25 +1,21 @@
 """Text features of product descriptions: tokens, hashed term counts, IDF and TF-IDF.
 
-Vectors are kept sparse, as ``(id..., bucket, value)`` rows, so the same plan
-serves 20 buckets and 262,144 buckets. Terms are bucketed by MLlib's ``HashingTF``
-(:func:`listingflow.functions.hashing.term_bucket` gives the same bucket for a
-single term); IDF weights are
-``ln((N + 1) / (df + 1))`` as MLlib's ``IDF`` computes them, and vectors are scaled
-to unit Euclidean length (a zero vector stays zero), as ``Normalizer`` does.
-
-After the descriptions are grouped by product, every later step groups by the
-same id columns, so Spark reuses that hash partitioning and does not shuffle the
-term rows again. The IDF table (at most ``width`` rows) is the only broadcast.
+Each text is one row with one sparse vector from end to end. MLlib's ``HashingTF``
+counts its tokens per bucket, ``IDF`` weighs the buckets by
+``ln((N + 1) / (df + 1))`` and ``Normalizer`` scales the vector to unit Euclidean
+length (a zero vector stays zero). Weighing and scaling change one row at a time, so
+nothing is shuffled after the texts are grouped by product, and the same plan serves
+20 buckets and 262,144 buckets. The weights, one per bucket, travel with the tasks.
 """
 
-from pyspark.ml.feature import HashingTF, Tokenizer
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, Tokenizer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.sources.scratch import materialize
 
 
-
 def product_descriptions(docs: DataFrame, id_col: str = "product_id_indexed",
                          text_col: str = "about_product") -> DataFrame:
     """One description per product: its smallest text in code-point order.
@@ -40,101 +36,44 @@ def tokenize(df: DataFrame, text_col: str = "about_product", out_col: str = "tok
     return Tokenizer(inputCol=text_col, outputCol=out_col).transform(df)
 
 
-# Storage layout of an MLlib vector, read back from its JSON form.
-_VECTOR_STRUCT = "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
-
-
-def term_counts(tokens: DataFrame, id_cols, width: int, tokens_col: str = "tokens") -> DataFrame:
-    """``(id..., bucket, tf)``: tokens per hash bucket, repeats counted.
-
-    MLlib's ``HashingTF`` hashes and counts each row's tokens in compiled code; its
-    sparse vector is then read as ``(indices, values)`` through the vector's
-    storage struct, so no dense array of ``width`` entries is ever built. A text
-    without tokens keeps one row with a null bucket and ``tf`` 0, so that it still
-    has a (zero) vector downstream. Rows keep their partitioning: nothing here
-    shuffles.
-    """
-    ids = [id_cols] if isinstance(id_cols, str) else list(id_cols)
-    hashed = HashingTF(inputCol=tokens_col, outputCol="_tf", numFeatures=width).transform(tokens)
-    sparse = F.from_json(F.to_json(F.struct(F.col("_tf").alias("v"))), _VECTOR_STRUCT).getField("v")
-    entries = hashed.select(*ids, F.explode_outer(F.arrays_zip(
-        sparse.getField("indices"), sparse.getField("values"))).alias("_e"))
-    return entries.select(*ids, F.col("_e.indices").cast("int").alias("bucket"),
-                          F.coalesce(F.col("_e.values"), F.lit(0.0)).cast("long").alias("tf"))
-
-
-def idf_table(counts: DataFrame, n_docs: int, width: int) -> DataFrame:
-    """``(bucket, df, weight)`` for every bucket 0..width-1.
-
-    ``n_docs`` is the number of texts N. ``df`` counts the texts with a token in
-    the bucket; an unused bucket weighs ``ln(N + 1)``. The used buckets (at most
-    ``width`` of them) are counted in one aggregation and brought back as a small
-    local table, so the weights are computed once and broadcast cheaply.
-    """
-    spark = counts.sparkSession
-    used = (counts.where(F.col("bucket").isNotNull())
-            .groupBy("bucket").agg(F.count(F.lit(1)).alias("df")).collect())
-    local = spark.createDataFrame([(int(r.bucket), int(r.df)) for r in used], "bucket int, df bigint")
-    buckets = spark.range(width).select(F.col("id").cast("int").alias("bucket"))
-    return (buckets.join(F.broadcast(local), "bucket", "left")
-            .select("bucket", F.coalesce("df", F.lit(0)).cast("bigint").alias("df"))
-            .select("bucket", "df",
-                    F.log(F.lit(n_docs + 1.0) / (F.col("df") + 1)).alias("weight")))
-
-
-def weigh_terms(counts: DataFrame, idf: DataFrame, id_cols) -> DataFrame:
-    """``(id..., bucket, w)``: each count times its bucket's IDF weight."""
-    ids = [id_cols] if isinstance(id_cols, str) else list(id_cols)
-    weights = F.broadcast(idf.where(F.col("df") > 0).select("bucket", "weight"))
-    return counts.join(weights, "bucket", "left").select(
-        *ids, "bucket", (F.col("tf") * F.coalesce(F.col("weight"), F.lit(0.0))).alias("w"))
-
-
-def l2_normalize(weighted: DataFrame, id_cols, value_col: str = "w") -> DataFrame:
-    """``(id..., bucket, value)``: each text's entries divided by their Euclidean length.
-
-    A zero vector stays zero. The per-text sum runs as a window over the id
-    columns, so rows already partitioned by id are not shuffled again.
-    """
-    ids = [id_cols] if isinstance(id_cols, str) else list(id_cols)
-    norm = F.sqrt(F.sum(F.col(value_col) * F.col(value_col)).over(Window.partitionBy(*ids)))
-    return weighted.select(*ids, "bucket",
-                           F.when(norm > 0, F.col(value_col) / norm).otherwise(F.lit(0.0)).alias("value"))
-
-
-def tfidf_entries(counts: DataFrame, idf: DataFrame, id_cols) -> DataFrame:
-    """``(id..., bucket, value)``: TF-IDF scaled to unit length per text.
-
-    Rows of a zero vector keep value 0 (and a text without tokens keeps its single
-    row with a null bucket).
-    """
-    return l2_normalize(weigh_terms(counts, idf, id_cols), id_cols)
-
-
-def dense_vectors(entries: DataFrame, id_cols, width: int) -> DataFrame:
-    """``(id..., vector)`` with ``vector`` a list of ``width`` doubles (for small widths)."""
-    ids = [id_cols] if isinstance(id_cols, str) else list(id_cols)
-    grouped = entries.groupBy(*ids).agg(F.map_from_entries(F.collect_list(
-        F.when(F.col("bucket").isNotNull(), F.struct("bucket", "value")))).alias("_m"))
-    vec = F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
-                      lambda i: F.coalesce(F.element_at(F.col("_m"), i), F.lit(0.0)))
-    return grouped.select(*ids, vec.alias("vector"))
+def vector_entries(vector: str) -> Column:
+    """The stored entries of a sparse vector column, as an array of ``(indices, values)``."""
+    stored = F.unwrap_udt(F.col(vector))
+    return F.arrays_zip(stored["indices"].alias("indices"), stored["values"].alias("values"))
 
 
 class TextVectors:
     """TF-IDF vectors of a set of texts keyed by ``id_cols``, at a given width.
 
     The hashed term counts (far smaller than the texts) are written once to the
-    shared checkpoint folder; the document count, the IDF weights and the vectors
-    are all derived from that table, so the texts are scanned, grouped and hashed
-    a single time.
+    shared checkpoint folder; the IDF weights and the vectors are derived from that
+    table, so the texts are scanned, grouped and hashed a single time. ``vectors``
+    holds the id columns and ``vector``, the text's unit vector. Without any text
+    there are no vectors, and every bucket weighs 0.
     """
 
     def __init__(self, texts: DataFrame, id_cols, width: int = 20, text_col: str = "about_product"):
         self.id_cols = [id_cols] if isinstance(id_cols, str) else list(id_cols)
         self.width = width
-        self.tokens = tokenize(texts.where(F.col(text_col).isNotNull()), text_col)
-        self.counts = materialize(term_counts(self.tokens, self.id_cols, width), "term-counts")
-        n_docs = self.counts.select(*self.id_cols).distinct().count()
-        self.idf = idf_table(self.counts, n_docs, width)
-        self.entries = tfidf_entries(self.counts, self.idf, self.id_cols)
+        tokens = tokenize(texts.where(F.col(text_col).isNotNull()), text_col)
+        hashed = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=width).transform(tokens)
+        self.counted = materialize(hashed.select(*self.id_cols, "tf"), "term-counts")
+        self._weights = None if self.counted.isEmpty() else IDF(inputCol="tf", outputCol="tfidf").fit(self.counted)
+        weighted = self._weights.transform(self.counted) if self._weights else self.counted.withColumn("tfidf", F.col("tf"))
+        self.vectors = Normalizer(inputCol="tfidf", outputCol="vector").transform(weighted).select(*self.id_cols, "vector")
+
+    def term_counts(self) -> DataFrame:
+        """``(id..., bucket, tf)``: tokens per text and hash bucket, repeats counted."""
+        return self.counted.select(*self.id_cols, F.explode(vector_entries("tf")).alias("entry")).select(
+            *self.id_cols, F.col("entry.indices").alias("bucket"), F.col("entry.values").cast("long").alias("tf"))
+
+    def idf(self) -> DataFrame:
+        """``(bucket, df, weight)`` for every bucket; ``df`` counts the texts with a token in it."""
+        rows = [(bucket, 0, 0.0) for bucket in range(self.width)]
+        if self._weights:
+            rows = [(bucket, int(n), float(w)) for bucket, (n, w) in enumerate(zip(self._weights.docFreq, self._weights.idf))]
+        return self.counted.sparkSession.createDataFrame(rows, "bucket int, df bigint, weight double")
+
+    def dense(self) -> DataFrame:
+        """``(id..., vector)`` with ``vector`` a list of ``width`` doubles (for small widths)."""
+        return self.vectors.select(*self.id_cols, vector_to_array("vector").alias("vector"))

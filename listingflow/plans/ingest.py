@@ -2,12 +2,13 @@
 
 Order of work: drop the links, split the category, parse the numbers, drop rows
 with any missing field, keep one row per review id, code the review, product and
-user ids, and drop the raw ids. The deduplicated rows are numbered by review id
-and written once to the shared checkpoint folder; product and user codes are then
-fitted on that table and joined back.
+user ids, and drop the raw ids. Whole rows move twice: to remove duplicates, after which
+they are written once to the shared checkpoint folder, and to receive their codes. The
+codes are fitted and looked up on the three id columns alone.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,10 @@ from listingflow.operators.encoding import (
     apply_index, decode_index, extend_index, fit_indexes, with_positions,
 )
 from listingflow.sources.scratch import materialize
-from listingflow.schemas import CURATED_COLUMNS, CURATED_SCHEMA
+from listingflow.schemas import CURATED_COLUMNS, CURATED_SCHEMA, ID_COLUMNS
+
+#: Kinds of ids, as dictionaries name them.
+KINDS = ("product", "user", "review")
 
 
 @dataclass
@@ -39,54 +43,48 @@ def ingest_listings(raw: DataFrame, num_partitions: int | None = None,
     kept and only unseen ids get new codes after each kind's largest code, so a
     review keeps its code across ingests.
     """
-    if saved is not None:
-        return _ingest_with_saved(raw, saved, num_partitions)
-    kept = dedup_reviews(complete_listings(raw))
-    reviews = with_positions(kept, [F.col("review_id").asc()], "review_id_indexed", num_partitions)
-    # Rows kept is the size of the numbered table (already written); rows read and
-    # complete need one narrow aggregate over the raw rows, with no shuffle.
-    parsed = parse_listings(raw)
-    counts = parsed.agg(F.count(F.lit(1)).alias("rows_read"),
-                        F.count_if(is_complete(parsed)).alias("rows_complete")).withColumn(
-        "rows_kept", F.lit(reviews.count()).cast("bigint"))
-    reviews = reviews.withColumn("review_id_indexed", F.col("review_id_indexed").cast("int"))
-    dicts = fit_indexes(reviews, ["product_id", "user_id"], num_partitions)
-    products, users = dicts["product_id"], dicts["user_id"]
-    coded = apply_index(reviews, products, "product_id", "product_id_indexed")
-    coded = apply_index(coded, users, "user_id", "user_id_indexed")
-    curated = conform_schema(coded, CURATED_SCHEMA)
-    review_dict = reviews.select(F.col("review_id").alias("value"),
-                                 F.col("review_id_indexed").alias("code"),
-                                 F.lit(1).cast("bigint").alias("rows"))
-    dictionaries = (products.select(F.lit("product").alias("kind"), "value", "code", "rows")
-                    .unionByName(users.select(F.lit("user").alias("kind"), "value", "code", "rows"))
-                    .unionByName(review_dict.select(F.lit("review").alias("kind"), "value", "code", "rows")))
-    return IngestResult(curated=curated, dictionaries=dictionaries, counts=counts)
-
-
-def _ingest_with_saved(raw: DataFrame, saved: DataFrame, num_partitions: int | None) -> IngestResult:
     kept = materialize(dedup_reviews(complete_listings(raw)), "kept-reviews")
-    extended = {}
-    coded = kept
-    for kind, col in (("product", "product_id"), ("user", "user_id"), ("review", "review_id")):
-        dictionary = saved.where(F.col("kind") == kind).select("value", "code", "rows")
-        extended[kind] = materialize(extend_index(dictionary, kept, col, num_partitions), f"{kind}-dictionary")
-        coded = apply_index(coded, extended[kind], col, f"{kind}_id_indexed")
-    dictionaries = None
-    for kind, d in extended.items():
-        one = d.select(F.lit(kind).alias("kind"), "value", "code", "rows")
-        dictionaries = one if dictionaries is None else dictionaries.unionByName(one)
     parsed = parse_listings(raw)
     counts = parsed.agg(F.count(F.lit(1)).alias("rows_read"),
                         F.count_if(is_complete(parsed)).alias("rows_complete")).withColumn(
         "rows_kept", F.lit(kept.count()).cast("bigint"))
-    return IngestResult(curated=conform_schema(coded, CURATED_SCHEMA), dictionaries=dictionaries, counts=counts)
+    ids = kept.select(*ID_COLUMNS)
+    dictionaries = _new_codes(ids, num_partitions) if saved is None else _extended_codes(ids, saved, num_partitions)
+    codes = ids
+    for kind in KINDS:
+        codes = apply_index(codes, dictionaries[kind], f"{kind}_id", f"{kind}_id_indexed")
+    curated = kept.join(codes.select("review_id", *[f"{kind}_id_indexed" for kind in KINDS]), "review_id")
+    named = [dictionaries[kind].select(F.lit(kind).alias("kind"), "value", "code", "rows") for kind in KINDS]
+    return IngestResult(curated=conform_schema(curated, CURATED_SCHEMA), counts=counts,
+                        dictionaries=reduce(DataFrame.unionByName, named))
+
+
+def _new_codes(ids: DataFrame, num_partitions: int | None) -> dict[str, DataFrame]:
+    """A dictionary for each kind of id; reviews are coded in the order of their ids, others by frequency."""
+    reviews = with_positions(ids.select("review_id"), [F.col("review_id").asc()], "code", num_partitions)
+    found = fit_indexes(ids, ["product_id", "user_id"], num_partitions)
+    return {"product": found["product_id"], "user": found["user_id"], "review": reviews.select(
+        F.col("review_id").alias("value"), F.col("code").cast("int").alias("code"), F.lit(1).cast("bigint").alias("rows"))}
+
+
+def _extended_codes(ids: DataFrame, saved: DataFrame, num_partitions: int | None) -> dict[str, DataFrame]:
+    """The saved dictionaries with codes for the ids that they lack."""
+    return {kind: materialize(extend_index(saved.where(F.col("kind") == kind).select("value", "code", "rows"),
+                                           ids, f"{kind}_id", num_partitions), f"{kind}-dictionary") for kind in KINDS}
+
+
+def uncoded_ids(raw: DataFrame, dictionaries: DataFrame) -> DataFrame:
+    """Ids of raw rows that the dictionaries have no code for: ``kind``, ``value`` and ``rows`` holding it."""
+    ids = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("value")) for kind in KINDS])
+    counted = (raw.select(F.inline(ids)).where(F.col("value").isNotNull())
+               .groupBy("kind", "value").agg(F.count("*").alias("rows")))
+    return counted.join(dictionaries.select("kind", "value"), ["kind", "value"], "left_anti")
 
 
 def decode_ids(curated: DataFrame, dictionaries: DataFrame) -> DataFrame:
     """Restore the raw product, user and review ids on curated rows from the dictionaries."""
     out = curated
-    for kind in ("product", "user", "review"):
+    for kind in KINDS:
         d = dictionaries.where(F.col("kind") == kind).select("value", "code")
         out = decode_index(out, d, f"{kind}_id_indexed", f"{kind}_id")
     return out.select(*CURATED_COLUMNS, "product_id", "user_id", "review_id")

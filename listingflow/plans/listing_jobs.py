@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from listingflow.functions.parsing import parse_count, parse_decimal, split_category
 from listingflow.operators import cleaning
-from listingflow.plans.ingest import decode_ids, ingest_listings
+from listingflow.operators.bundles import mismatched_bundles, split_bundles
+from listingflow.plans.ingest import decode_ids, ingest_listings, uncoded_ids
 from listingflow.sources.collection import read_collection, write_collection
 from listingflow.sources.scratch import new_location
 from listingflow.sources.tables import read_table
@@ -107,10 +108,29 @@ def id_dictionaries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_listings(_listings(spark, tables_dir)).dictionaries
 
 
-def ingest_to_collection(spark: SparkSession, raw: DataFrame, endpoint) -> DataFrame:
-    """Ingest raw rows, report the stage counts, overwrite the collection and read it back."""
+def uncoded_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw ids that one ingest run's dictionaries cannot encode, as no row with them was kept."""
+    raw = _listings(spark, tables_dir)
+    return uncoded_ids(raw, ingest_listings(raw).dictionaries)
+
+
+def split_review_bundles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Single reviews from bundled rows; rows whose bundles do not match go to a table of their own."""
+    raw = _listings(spark, tables_dir)
+    mismatched_bundles(raw).write.parquet(new_location(spark, "mismatched-bundles"))
+    return split_bundles(raw)
+
+
+def ingest_to_collection(spark: SparkSession, raw: DataFrame, endpoint, dictionaries_path: str | None = None) -> DataFrame:
+    """Ingest raw rows, report the stage counts, overwrite the collection and read it back.
+
+    The id dictionaries are saved at ``dictionaries_path``, where a later session finds
+    them to decode the collection or to keep its codes in the next ingest.
+    """
     result = ingest_listings(raw)
     report_stage_counts(result)
+    if dictionaries_path:
+        result.dictionaries.write.mode("overwrite").parquet(dictionaries_path)
     write_collection(result.curated, endpoint)
     return read_collection(spark, endpoint)
 
@@ -125,7 +145,7 @@ def report_stage_counts(result) -> dict:
 def ingest_listings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole ingest, written to a fresh curated collection and read back."""
     endpoint = new_location(spark, "curated-collection")
-    return ingest_to_collection(spark, _listings(spark, tables_dir), endpoint)
+    return ingest_to_collection(spark, _listings(spark, tables_dir), endpoint, f"{endpoint}-dictionaries")
 
 
 def decode_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs that fill the serving table from the topic: stream, backfill, counts, publish-and-consume."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from listingflow.streaming.price_stream import (
 
 TOPIC = "topic_messages"
 DOCS = "catalog_docs"
+#: Where the stream starts when only recent messages are to be served.
+STREAM_START = datetime(2026, 3, 16, tzinfo=timezone.utc)
 
 
 def scored_rows(table: ServingTable) -> DataFrame:
@@ -23,12 +27,13 @@ def scored_rows(table: ServingTable) -> DataFrame:
                                  for c in SCORED_COLUMNS])
 
 
-def run_price_stream(spark: SparkSession, topic, model, max_files_per_trigger: int | None = None) -> ServingTable:
-    """Run the price stream over everything on ``topic`` into a fresh serving table."""
+def run_price_stream(spark: SparkSession, topic, model, max_files_per_trigger: int | None = None,
+                     since: datetime | None = None) -> ServingTable:
+    """Run the price stream over ``topic``, from its beginning or ``since``, into a fresh serving table."""
     table = ServingTable(spark, new_location(spark, "serving"))
     query = start_price_stream(spark, topic, table, new_location(spark, "stream-checkpoint"), model,
                                quarantine_path=new_location(spark, "quarantine"),
-                               max_files_per_trigger=max_files_per_trigger)
+                               max_files_per_trigger=max_files_per_trigger, since=since)
     query.awaitTermination()
     return table
 
@@ -38,6 +43,11 @@ def price_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored_rows(run_price_stream(spark, table_path(tables_dir, TOPIC), StubPriceModel()))
 
 
+def price_stream_from_time_job(spark: SparkSession, tables_dir: str, since: datetime = STREAM_START) -> DataFrame:
+    """Stream the topic from a chosen time on through the stub model into an empty serving table."""
+    return scored_rows(run_price_stream(spark, table_path(tables_dir, TOPIC), StubPriceModel(), since=since))
+
+
 def price_batch_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the whole topic in one batch run into an empty serving table."""
     table = ServingTable(spark, new_location(spark, "serving"))

@@ -15,22 +15,16 @@ from listingflow.operators.text import TextVectors, product_descriptions
 PRODUCT = "product_id_indexed"
 
 
-def _only_if_present(scores: DataFrame, anchor_rows: DataFrame) -> DataFrame:
-    """``scores``, or no rows when the anchor is missing (checked by fetching at most one row)."""
-    if anchor_rows.limit(1).count() == 0:
-        return scores.where(F.lit(False))
-    return scores
-
-
 def similar_to_anchor(vectors: TextVectors, anchor: Column) -> DataFrame:
     """Similarity of every text to the anchor selected by the filter ``anchor``.
 
     The anchor is picked with a plain filter on the id columns, which Spark pushes
     down to the scan of the term counts. No rows when the anchor is missing.
     """
-    anchor_entries = vectors.entries.where(anchor)
-    scores = anchor_similarity(vectors.entries, anchor_entries, vectors.id_cols)
-    return _only_if_present(scores, anchor_entries)
+    found = vectors.vectors.where(anchor).select("vector").first()
+    if found is None:
+        return vectors.vectors.select(*vectors.id_cols, F.lit(0.0).alias("similarity")).where(F.lit(False))
+    return anchor_similarity(vectors.vectors, found["vector"], vectors.id_cols)
 
 
 def product_vectors(docs: DataFrame, width: int = 20) -> TextVectors:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingflow.operators.neighbours import all_anchor_neighbours
-from listingflow.operators.similarity import duplicate_groups, rank_similar
-from listingflow.operators.text import TextVectors, dense_vectors, product_descriptions, tokenize
+from listingflow.operators.similarity import duplicate_groups, rank_similar, similar_to_anchors
+from listingflow.operators.text import TextVectors, product_descriptions, tokenize
 from listingflow.plans.listing_jobs import ingest_to_collection
 from listingflow.plans.similarity import PRODUCT, product_vectors, similar_products, similar_to_anchor
 from listingflow.sources.collection import read_collection
@@ -28,18 +28,17 @@ def tokenize_descriptions_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def term_bucket_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens per product and hash bucket (width 20)."""
     vectors = product_vectors(_docs(spark, tables_dir), 20)
-    return vectors.counts.where(F.col("bucket").isNotNull()).select(PRODUCT, "bucket", "tf")
+    return vectors.term_counts()
 
 
 def idf_weights_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Document frequency and IDF weight of every bucket (width 20)."""
-    return product_vectors(_docs(spark, tables_dir), 20).idf
+    return product_vectors(_docs(spark, tables_dir), 20).idf()
 
 
 def tfidf_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One unit-length TF-IDF vector of 20 doubles per product."""
-    vectors = product_vectors(_docs(spark, tables_dir), 20)
-    return dense_vectors(vectors.entries, PRODUCT, 20)
+    return product_vectors(_docs(spark, tables_dir), 20).dense()
 
 
 def similar_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,6 +52,12 @@ def rank_all_similar_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similar_products(_docs(spark, tables_dir), anchor=1, k=None, width=20)
 
 
+def similar_products_for_anchors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each product that ``anchor_requests`` asks for, the 20 most similar products."""
+    vectors = product_vectors(_docs(spark, tables_dir), 20).dense()
+    return similar_to_anchors(vectors, read_table(spark, tables_dir, "anchor_requests"), PRODUCT, k=20)
+
+
 def similar_products_wide_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 products most similar to product 1 over 262,144 buckets."""
     return similar_products(_docs(spark, tables_dir), anchor=1, k=20, width=262144)

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from listingflow.operators.cleaning import conformed_columns
 from listingflow.schemas import SERVING_KEY, SERVING_SCHEMA
 from listingflow.sources.collection import Endpoint
+from listingflow.sources.scratch import path_exists
 
 ORDER_FIELDS = [
     T.StructField("_source", T.IntegerType(), True),
@@ -29,7 +30,9 @@ ORDER_FIELDS = [
 LOG_SCHEMA = T.StructType(SERVING_SCHEMA.fields + ORDER_FIELDS + [
     T.StructField("writer", T.StringType(), True), T.StructField("batch", T.LongType(), True)])
 SNAPSHOT_SOURCE, MESSAGE_SOURCE = 0, 1
-SNAPSHOT_WRITER = "snapshot"
+SNAPSHOT_WRITER, COMPACTED_WRITER = "snapshot", "compacted"
+#: Folders that hold the log in turn: compaction fills the one not in use.
+LOG_FOLDERS = ("log", "log-2")
 
 
 def latest_values(rows: DataFrame, key: str = SERVING_KEY) -> DataFrame:
@@ -41,6 +44,23 @@ def latest_values(rows: DataFrame, key: str = SERVING_KEY) -> DataFrame:
     return resolved.select(*SERVING_SCHEMA.fieldNames())
 
 
+def winning_rows(rows: DataFrame, key: str = SERVING_KEY) -> DataFrame:
+    """The logged rows without the values that later ones replaced, each value with its own order.
+
+    A key has one row for each message that still holds a latest value, so a message
+    that arrives late meets the same competitors as before.
+    """
+    fields = [f.name for f in ORDER_FIELDS]
+    at = F.struct(*fields)
+    values = [c for c in SERVING_SCHEMA.fieldNames() if c != key]
+    latest = rows.groupBy(key).agg(F.max(at).alias("_last"), *[
+        F.max_by(F.struct(at.alias("at"), F.col(c).alias("value")), F.when(F.col(c).isNotNull(), at)).alias(c) for c in values])
+    holders = F.array_distinct(F.array_compact(F.array("_last", *[F.col(c)["at"] for c in values])))
+    return latest.withColumn("_at", F.explode(holders)).select(
+        key, *[F.when(F.col(c)["at"].eqNullSafe(F.col("_at")), F.col(c)["value"]).alias(c) for c in values],
+        *[F.col("_at")[f].alias(f) for f in fields])
+
+
 def upsert_to_index(scored: DataFrame, endpoint, key: str = SERVING_KEY) -> None:
     """Upsert one batch into an external index through its Spark connector.
 
@@ -71,7 +91,18 @@ class ServingTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.log_path = f"{self.path}/log"
+        self._turns_path = f"{self.path}/turns"
+
+    def _turn(self) -> int:
+        """How often the table was compacted."""
+        if not path_exists(self.spark, self._turns_path):
+            return 0
+        return self.spark.read.schema("turn int").parquet(self._turns_path).agg(F.max("turn")).first()[0] or 0
+
+    @property
+    def log_path(self) -> str:
+        """The log in use."""
+        return f"{self.path}/{LOG_FOLDERS[self._turn() % 2]}"
 
     def _write(self, rows: DataFrame, writer: str, batch_id: int) -> None:
         (rows.withColumn("writer", F.lit(writer)).withColumn("batch", F.lit(batch_id).cast("long"))
@@ -115,7 +146,24 @@ class ServingTable:
         log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
         return latest_values(log)
 
+    def _replace(self, rows: DataFrame, folder: str) -> None:
+        (rows.select(*LOG_SCHEMA.fieldNames()).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("writer", "batch").parquet(f"{self.path}/{folder}"))
+
+    def compact(self) -> None:
+        """Put one batch in place of all earlier ones, without changing what readers see.
+
+        The new log is written beside the old one and comes into use when it is complete,
+        so a failure changes nothing and readers of the old log finish undisturbed. Run it
+        between batches, not while one is written, and after importing a snapshot.
+        """
+        turn = self._turn() + 1
+        rows = winning_rows(self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path))
+        self._replace(rows.withColumn("writer", F.lit(COMPACTED_WRITER)).withColumn("batch", F.lit(turn).cast("long")),
+                      LOG_FOLDERS[turn % 2])
+        self.spark.createDataFrame([(turn,)], "turn int").coalesce(1).write.mode("append").parquet(self._turns_path)
+
     def purge(self) -> None:
-        """Remove every row and keep the table (and its fixed schema)."""
-        empty = self.spark.createDataFrame([], LOG_SCHEMA)
-        empty.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("writer", "batch").parquet(self.log_path)
+        """Remove every row, also from the log of before the last compaction, and keep the table."""
+        for folder in LOG_FOLDERS:
+            self._replace(self.spark.createDataFrame([], LOG_SCHEMA), folder)

@@ -9,12 +9,13 @@ checkpoint and each backfill is a writer of its own, so a batch that runs again
 
 import json
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from listingflow.operators.messages import KEPT, MALFORMED, NO_KEY, decode_payload
+from listingflow.operators.messages import EMPTY, KEPT, MALFORMED, NO_KEY, decode_payload
 from listingflow.operators.pricing import score_prices
 from listingflow.schemas import CURATED_COLUMNS
 from listingflow.sources.serving_table import ServingTable, upsert_to_index
@@ -47,7 +48,9 @@ def write_batch(classified: DataFrame, batch_id: int, table: ServingTable, model
     With ``index`` (a connector endpoint), the batch is also upserted into that
     external index, one document per review code.
     """
-    classified = classified.persist()
+    several_sinks = index is not None or bool(quarantine_path)
+    if several_sinks:
+        classified = classified.persist()
     try:
         scored = score_prices(kept_rows(classified), model)
         table.upsert(scored, batch_id, writer)
@@ -59,7 +62,8 @@ def write_batch(classified: DataFrame, batch_id: int, table: ServingTable, model
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("writer", "batch").parquet(quarantine_path))
     finally:
-        classified.unpersist()
+        if several_sinks:
+            classified.unpersist()
 
 
 def run_stream(stream: DataFrame, sink, checkpoint: str, available_now: bool = True,
@@ -80,15 +84,18 @@ def start_price_stream(spark: SparkSession, topic, table: ServingTable, checkpoi
                        quarantine_path: str | None = None, available_now: bool = True,
                        processing_time: str | None = None,
                        max_files_per_trigger: int | None = None, index=None,
-                       starting: str = "earliest") -> StreamingQuery:
+                       starting: str = "earliest", since: datetime | None = None) -> StreamingQuery:
     """Start the price stream from ``topic`` into ``table`` (checkpointed at ``checkpoint``).
 
     ``available_now`` processes what is on the topic and stops; otherwise the query
     runs until stopped, triggered every ``processing_time``. ``starting`` is where a new
-    checkpoint begins on a Kafka topic.
+    checkpoint begins on a Kafka topic. With ``since``, a new checkpoint begins in each
+    partition at the lowest offset whose timestamp is at or after that time, on any topic;
+    a restarted query goes on from its checkpoint.
     """
     table.create()
-    classified = classify_records(read_topic_stream(spark, topic, starting, max_files_per_trigger))
+    records = read_topic_stream(spark, topic, starting, max_files_per_trigger, since, f"{checkpoint.rstrip('/')}-starts")
+    classified = classify_records(records)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, batch_id, table, model, quarantine_path, index, _stream_id(spark, checkpoint))
@@ -125,12 +132,9 @@ def start_message_counts(spark: SparkSession, topic, log_path: str, checkpoint:
 
 def message_counts(logged: DataFrame) -> DataFrame:
     """Records, distinct messages, outcomes and distinct kept review codes from the log."""
-    msg = F.struct("partition", "offset")
-    return logged.agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_distinct(msg).alias("messages"),
-        F.count_distinct(F.when(F.col("status") == "empty", msg)).alias("empty"),
-        F.count_distinct(F.when(F.col("status") == MALFORMED, msg)).alias("malformed"),
-        F.count_distinct(F.when(F.col("status") == NO_KEY, msg)).alias("no_key"),
-        F.count_distinct(F.when(F.col("status") == KEPT, msg)).alias("kept"),
-        F.count_distinct("code").alias("review_codes"))
+    # Copies of a record have the same outcome, so each position is first reduced to one row.
+    messages = logged.groupBy("partition", "offset").agg(
+        F.count("*").alias("records"), F.first("status").alias("status"), F.first("code").alias("code"))
+    outcomes = [F.count_if(F.col("status") == status).alias(status) for status in (EMPTY, MALFORMED, NO_KEY, KEPT)]
+    return messages.agg(F.coalesce(F.sum("records"), F.lit(0)).alias("records"), F.count("*").alias("messages"),
+                        *outcomes, F.count_distinct("code").alias("review_codes"))

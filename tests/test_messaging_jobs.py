@@ -149,3 +149,8 @@ def test_repeated_publish_continues_offsets(spark, scratch):
                                              F.count(F.lit(1)).alias("n"), F.countDistinct("offset").alias("d"))
     for r in spans.collect():
         assert r.lo == 0 and r.hi == r.n - 1 and r.d == r.n
+
+
+def test_each_message_is_parsed_once(spark):
+    plan = jobs.decode_messages_job(spark, tables("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1

@@ -3,7 +3,6 @@ from listingflow.operators.cleaning import (
     cast_columns, conform_schema, drop_incomplete, filter_equals, flatten_struct, rename_column,
 )
 from listingflow.operators.messages import drop_empty_messages
-from listingflow.operators.text import l2_normalize
 from listingflow.schemas import CURATED_SCHEMA
 
 
@@ -39,9 +38,3 @@ def test_filter_equals_null_never_matches(spark):
 def test_drop_empty_messages(spark):
     df = spark.createDataFrame([(b"{}",), (b"",), (None,)], "value binary")
     assert drop_empty_messages(df).count() == 1
-
-
-def test_l2_normalize_zero_stays_zero(spark):
-    df = spark.createDataFrame([(1, 0, 3.0), (1, 1, 4.0), (2, 0, 0.0)], "id int, bucket int, w double")
-    got = {(r.id, r.bucket): r.value for r in l2_normalize(df, "id").collect()}
-    assert got == {(1, 0): 0.6, (1, 1): 0.8, (2, 0): 0.0}

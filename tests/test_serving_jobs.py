@@ -3,11 +3,12 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from listingflow.operators.messages import distinct_records
 from listingflow.operators.pricing import StubPriceModel
 from listingflow.plans import serving_jobs as jobs
 from listingflow.plans import sql_text
 from listingflow.schemas import SCORED_COLUMNS, SERVING_SCHEMA
-from listingflow.sources.serving_table import ServingTable
+from listingflow.sources.serving_table import LOG_FOLDERS, LOG_SCHEMA, ServingTable
 from listingflow.streaming.price_stream import start_price_stream, write_batch, classify_records
 from tests.conftest import tables
 from tests.oracle import assert_same, duck_rows
@@ -162,3 +163,33 @@ def test_batches_also_reach_an_external_index(spark, scratch):
     written = spark.read.parquet(scratch + "/index")
     assert written.count() == written.select("review_id_indexed").distinct().count()
     assert written.exceptAll(table.read()).count() == 0 and table.read().exceptAll(written).count() == 0
+
+
+def test_compaction_changes_no_result(spark, scratch):
+    plain, compacted = (ServingTable(spark, f"{scratch}/{name}").create() for name in ("plain", "compacted"))
+    batches = _golden_batches(spark)
+    for table in (plain, compacted):
+        table.import_snapshot(spark.read.parquet(tables("odd") + "/serving_docs.parquet"))
+    # Latest messages first, so that each later batch is late; the first one is also written again.
+    order = sorted(batches, reverse=True)
+    for n in [*order, order[0]]:
+        plain.upsert(batches[n], n)
+        compacted.upsert(batches[n], n)
+        compacted.compact()
+        assert spark.read.parquet(compacted.log_path).select("writer", "batch").distinct().count() == 1
+        assert plain.read().exceptAll(compacted.read()).isEmpty() and compacted.read().exceptAll(plain.read()).isEmpty()
+    compacted.purge()
+    assert compacted.read().isEmpty()
+    assert all(spark.read.schema(LOG_SCHEMA).parquet(f"{scratch}/compacted/{folder}").isEmpty() for folder in LOG_FOLDERS)
+
+
+def test_stream_from_a_time(spark, scratch):
+    records = distinct_records(spark.read.parquet(tables("sf0.01") + "/topic_messages.parquet"))
+    firsts = {r.partition: r.first for r in records.where(F.col("timestamp") >= F.lit(jobs.STREAM_START))
+              .groupBy("partition").agg(F.min("offset").alias("first")).collect()}
+    read = records.where(F.create_map(*[F.lit(x) for pair in firsts.items() for x in pair])[F.col("partition")] <= F.col("offset"))
+    whole = ServingTable(spark, f"{scratch}/whole").create()
+    write_batch(classify_records(read), 0, whole, StubPriceModel())
+    got, want = jobs.price_stream_from_time_job(spark, tables("sf0.01")), jobs.scored_rows(whole)
+    assert 0 < got.count() < jobs.price_batch_backfill_job(spark, tables("sf0.01")).count()
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from listingflow.plans import similarity_jobs as jobs
 from listingflow.plans import sql_text
-from listingflow.plans.similarity import similar_products
-from listingflow.operators.text import TextVectors, dense_vectors, tokenize
+from listingflow.operators.similarity import similar_to_anchors
+from listingflow.operators.text import TextVectors, tokenize
+from listingflow.plans.similarity import PRODUCT, product_vectors, similar_products
 from tests.conftest import tables
 from tests.oracle import assert_same
 
@@ -63,7 +64,37 @@ def test_vectors_equal_mllib_pipeline(spark):
     want = {r.product_id_indexed: r.v for r in pipeline.fit(texts).transform(texts)
             .select("product_id_indexed", vector_to_array("unit").alias("v")).collect()}
     vectors = TextVectors(texts, "product_id_indexed", 20)
-    got = {r.product_id_indexed: r.vector for r in dense_vectors(vectors.entries, "product_id_indexed", 20).collect()}
+    got = {r.product_id_indexed: r.vector for r in vectors.dense().collect()}
     assert got.keys() == want.keys()
     for k in want:
         assert got[k] == pytest.approx(want[k], abs=1e-12)
+
+
+def test_known_buckets_of_tokens(spark):
+    words = ["steel", "fast", "é", "kettle", "a", "charging", "usb", "cable"]
+    rows = spark.createDataFrame(list(enumerate(words)), "id int, about_product string")
+    found = {r.id: r.bucket for r in TextVectors(rows, "id", 20).term_counts().collect()}
+    assert [found[i] for i in range(len(words))] == [0, 3, 3, 5, 7, 11, 13, 17]
+
+
+def test_vectors_of_zero_weight_and_of_no_texts(spark):
+    # Made-up texts: with a single text, every bucket it uses weighs ln(2 / 2) = 0.
+    one = TextVectors(spark.createDataFrame([(1, "steel kettle")], "id int, about_product string"), "id", 20)
+    assert one.dense().first().vector == [0.0] * 20
+    none = TextVectors(spark.createDataFrame([], "id int, about_product string"), "id", 20)
+    assert none.dense().count() == 0 and none.term_counts().count() == 0
+    assert {r.weight for r in none.idf().collect()} == {0.0}
+
+
+def test_many_anchors_rank_like_each_alone(spark):
+    docs = spark.read.parquet(tables("odd") + "/catalog_docs.parquet")
+    vectors = product_vectors(docs)
+    codes = [r[0] for r in vectors.vectors.select(PRODUCT).orderBy(PRODUCT).limit(3).collect()]
+    asked = spark.createDataFrame([(c,) for c in [*codes, codes[0], None, -5]], f"{PRODUCT} int")
+    got = similar_to_anchors(vectors.dense(), asked, PRODUCT, k=5, block=7).collect()
+    assert {r.anchor_id for r in got} == set(codes)
+    for code in codes:
+        mine = sorted((r for r in got if r.anchor_id == code), key=lambda r: r["rank"])
+        want = similar_products(docs, anchor=code, k=5).collect()
+        assert [r[PRODUCT] for r in mine] == [r[PRODUCT] for r in want]
+        assert [r.similarity for r in mine] == pytest.approx([r.similarity for r in want], abs=1e-9)
