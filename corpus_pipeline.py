@@ -18,9 +18,18 @@ from listingflow.llm.vocabulary import vocabulary_path
 from listingflow.sources.scratch import materialize
 from listingflow.sources.tables import read_table
 
+#: Bytes of text that Spark sends to a Python worker at once. Whole texts are long, so its usual
+#: 10,000 rows would fill an executor's memory beside its heap.
+BATCH_BYTES = 4_000_000
+
+
+def _send_small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose language is clear; the languages are learned from the labelled ones among them."""
+    _send_small_batches(spark)
     named = docs.select(F.struct(*docs.columns).alias("row"), "text")
     return (language_id.identify(named, language_id.learn_languages(docs))
             .where("accepted").select("row.*"))
@@ -33,6 +42,7 @@ def without_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each class of near duplicates."""
+    _send_small_batches(spark)
     return near_dedup.drop_near_copies(docs)
 
 
@@ -48,6 +58,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The token ids of each text, in place of the text."""
+    _send_small_batches(spark)
     return byte_bpe.encode(docs, vocabulary_path(VOCABULARY)).drop("n_chars")
 
 
