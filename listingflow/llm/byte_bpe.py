@@ -15,6 +15,7 @@ named like a result is replaced.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Callable, Iterator
 from functools import cache
 
@@ -79,25 +80,28 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+class _Pieces(dict):
+    """Packed token ids by piece of text; frequent short pieces are remembered."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        super().__init__()
+        self.ranks = ranks
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = merge_piece(piece.encode(), self.ranks)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(piece) <= KEPT_LENGTH:
+            if len(self) >= KEPT_PIECES:
+                self.clear()
+            self[piece] = packed
+        return packed
+
+
 @cache
-def encoder(path: str) -> Callable[[str], list[int]]:
-    """A function from text to token ids, which remembers frequent short pieces."""
-    ranks, pieces, known = read_ranks(path), regex.compile(SPLIT_PATTERN), {}
-
-    def encode(text: str) -> list[int]:
-        ids: list[int] = []
-        for piece in pieces.findall(text):
-            found = known.get(piece)
-            if found is None:
-                found = merge_piece(piece.encode(), ranks)
-                if len(piece) <= KEPT_LENGTH:
-                    if len(known) >= KEPT_PIECES:
-                        known.clear()
-                    known[piece] = found
-            ids += found
-        return ids
-
-    return encode
+def encoder(path: str) -> Callable[[str], bytes]:
+    """A function from text to packed token ids."""
+    ids, pieces = _Pieces(read_ranks(path)), regex.compile(SPLIT_PATTERN)
+    return lambda text: b"".join(map(ids.__getitem__, pieces.findall(text)))
 
 
 @cache
@@ -113,9 +117,9 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         to_ids = encoder(vocabulary)
         for batch in small_pieces(batches, 1, PIECE_BYTES):
-            ids = [np.array(to_ids(t or ""), "<u4") for t in batch.column(1).to_pylist()]
+            ids = [to_ids(t or "") for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(x) for x in ids], pa.int64()), pa.array([x.tobytes() for x in ids], pa.binary())],
+                [batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
                 ["row", "n_tokens", "token_ids"])
 
     return _mapped(docs, text, run, {"n_tokens": "long", "token_ids": "binary"})
