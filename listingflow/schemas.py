@@ -53,6 +53,7 @@ SERVING_SCHEMA = T.StructType([
     f if f.name != "review_id_indexed" else T.StructField("review_id_indexed", T.LongType(), True)
     for f in SCORED_SCHEMA.fields
 ])
+SERVING_COLUMNS = SERVING_SCHEMA.fieldNames()
 SERVING_KEY = "review_id_indexed"
 
 # A message topic as a stream source delivers it (the Kafka source layout).
