@@ -3,7 +3,7 @@
 Spark's CSV reader maps columns by position, taking the names from one file's
 header. Exports often mix files whose columns come in different orders, so the
 reader first looks at each file's header line (one short read per file through
-the Hadoop FileSystem API, like a listing), groups files by layout, reads each
+the Hadoop FileSystem API, many at a time), groups files by layout, reads each
 layout with a schema in that order, and unions the groups by name.
 
 With ``multi_line=True`` quoted values may hold newlines; such files cannot be
@@ -12,6 +12,7 @@ split, so one task reads one file, and large exports should come as many files.
 
 import csv
 import io
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from pyspark.sql import types as T
 
 from listingflow.schemas import RAW_COLUMNS
 
+#: Header lines that are read at the same time.
+HEADER_READS = 32
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
@@ -66,8 +70,9 @@ def read_csv(spark: SparkSession, path: str, columns=RAW_COLUMNS, multi_line: bo
     if not files:
         raise FileNotFoundError(f"no CSV files under {path}")
     layouts: dict[tuple[str, ...], list[str]] = {}
-    for f in files:
-        layouts.setdefault(header_of(spark, f, sep), []).append(f)
+    with ThreadPoolExecutor(HEADER_READS) as pool:
+        for f, header in zip(files, pool.map(lambda f: header_of(spark, f, sep), files)):
+            layouts.setdefault(header, []).append(f)
     parts = []
     for header, group in sorted(layouts.items()):
         schema = T.StructType([T.StructField(n, T.StringType(), True) for n in header])
