@@ -8,8 +8,8 @@ text soon becomes its own dictionary; the sizes of all blocks add up.
 The score is the confidence in the choice: how far the winner's size lies below the runner-up's, as a
 share of it, through a fixed curve. ``accepted`` is false where the margin is too narrow to tell.
 
-The dictionaries come from at most ``SAMPLE_ROWS`` labelled rows for each language, those with the
-smallest hashes, and hold ``DICTIONARY_BYTES`` each, so they travel with the tasks.
+The dictionaries come from at most ``SAMPLE_ROWS`` different labelled texts for each language, those with
+the smallest hashes, and hold ``DICTIONARY_BYTES`` each, so they travel with the tasks.
 
 Defined results: texts that are null or have no letter are ``und`` with a score of 0 and not accepted.
 Rows without text or language are not learned from. An empty table gives an empty result; without
@@ -48,8 +48,9 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     """A raw-text dictionary for each language, from a bounded sample of its rows."""
     rows = labelled.select(labelled[lang].alias("lang"), F.substring(labelled[text], 1, SAMPLE_CHARS).alias("text"))
     rows = rows.where("lang is not null and text rlike '\\\\p{L}'").withColumn("draw", F.xxhash64("text"))
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
-    sample = rows.withColumn("nth", nth).where(F.col("nth") <= sample_rows).select("lang", "nth", "text").collect()
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    drawn = rows.select("lang", "draw").distinct().withColumn("nth", nth).where(F.col("nth") <= sample_rows)
+    sample = rows.join(F.broadcast(drawn), ["lang", "draw"]).groupBy("lang", "nth").agg(F.min("text").alias("text")).collect()
     texts: dict[str, bytes] = {}
     for row in sorted(sample, key=lambda r: (r["lang"], r["nth"])):
         texts[row["lang"]] = texts.get(row["lang"], b"") + letters(row["text"]).encode() + b" "

@@ -79,6 +79,13 @@ def test_shards_get_equal_slots_and_few_documents_move(spark):
         sharding.lookup_table(names, 2001)
 
 
+def test_copies_do_not_fill_a_language_sample(spark):
+    lang = next(iter(SYLLABLES))
+    texts = [words(lang, n, 20) for n in range(5)]
+    learned = language_id.learn_languages(spark.createDataFrame([(t, lang) for t in texts] * 10, "text string, lang string"), sample_rows=5)
+    assert all(language_id.letters(t).encode() in learned[lang] for t in texts)
+
+
 def test_languages_are_told_apart(spark):
     rows = [(n, words(lang, n, 5 + n % 60), lang) for lang in SYLLABLES for n in range(60)]
     learned = language_id.learn_languages(spark.createDataFrame(rows + [(0, None, "xa"), (0, "text", None)], "doc_id long, text string, lang string"))
