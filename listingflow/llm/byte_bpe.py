@@ -23,9 +23,8 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from listingflow.llm.mapped_rows import with_results
 from listingflow.llm.text_bytes import small_pieces
 from listingflow.llm.vocabulary import SPLIT_PATTERN, read_ranks
 
@@ -122,7 +121,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
                 [batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
                 ["row", "n_tokens", "token_ids"])
 
-    return _mapped(docs, text, run, {"n_tokens": "long", "token_ids": "binary"})
+    return with_results(docs, [docs[text]], run, {"n_tokens": "long", "token_ids": "binary"}, without=text)
 
 
 def decode(docs: DataFrame, vocabulary: str, token_ids: str = "token_ids") -> DataFrame:
@@ -133,12 +132,4 @@ def decode(docs: DataFrame, vocabulary: str, token_ids: str = "token_ids") -> Da
             texts = [b"".join(map(tokens.__getitem__, np.frombuffer(x or b"", "<u4").tolist())) for x in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], ["row", "decoded"])
 
-    return _mapped(docs, token_ids, run, {"decoded": "binary"})
-
-
-def _mapped(docs: DataFrame, column: str, run: Callable, results: dict[str, str]) -> DataFrame:
-    """``docs`` with the columns that ``run`` makes in place of one; the others pass through as one struct."""
-    others = [c for c in docs.columns if c.lower() not in {column.lower(), *results}]
-    packed = docs.select(F.struct(F.lit(0).alias("0"), *[docs[c] for c in others]).alias("row"), docs[column].alias("input"))
-    made = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in results.items()))
-    return packed.mapInArrow(run, StructType([packed.schema["row"], *made])).select(*[F.col("row")[c].alias(c) for c in others], *results)
+    return with_results(docs, [docs[token_ids]], run, {"decoded": "binary"}, without=token_ids)

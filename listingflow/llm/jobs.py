@@ -1,15 +1,15 @@
 """The operations of this package applied to a folder of Parquet tables.
 
-Each job takes (spark, tables_dir), works on the whole ``documents`` table, and returns one row per
-document with digests in place of long results.
+Each job takes (spark, tables_dir), works on the whole ``documents`` (or ``pages``) table, and returns one
+row per document or page, with digests in place of long results.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingflow.llm import (
-    byte_bpe, exact_dedup, language_id, mixing, near_dedup, quality_model, quality_rules, repeats,
-    sharding, token_counts,
+    byte_bpe, exact_dedup, fill_in_middle, language_id, mixing, near_dedup, periodic_runs, quality_model,
+    quality_rules, repeats, sharding, token_counts, url_rules,
 )
 from listingflow.llm.vocabulary import vocabulary_path
 from listingflow.sources.tables import read_table
@@ -22,6 +22,8 @@ SHARD_NAMES = tuple(f"shard-{n:03d}" for n in range(128))
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: The least quality score of a good text.
 GOOD_SCORE = 0.3
+#: Rules for page URLs: verdict, host and start of the path.
+URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
 
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,3 +95,34 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = quality_model.score(docs, model)
     return scored.select("doc_id", (language_id.fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
                          (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def report_runs(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each text has, the one that fits its period most often, and digests of all.
+
+    ``exponent_milli`` is 1000 times length over period. Of equal ones the first, then the one with the
+    smallest period counts.
+    """
+    found = periodic_runs.find_runs(docs.select("doc_id", "text"))
+    # Exact comparison of length / period; the runs are in order, so an equal one never replaces an earlier one.
+    most = F.reduce(F.slice("runs", 2, F.greatest(F.size("runs") - 1, F.lit(0))), F.get("runs", F.lit(0)), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def rearrange_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document is cut for filling in the middle, with digests of the result and of the text restored from it."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return fill_in_middle.restore(fill_in_middle.rearrange(docs)).select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
+
+
+def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rule that decides each page's URL, and whether it is allowed."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    return url_rules.judge_urls(pages, url_rules.rule_table(URL_RULES, pages)).drop("url")
