@@ -19,6 +19,10 @@ CORRUPT = "_corrupt_record"
 # The payload is parsed as the only element of a list, so text before or after the object is an error.
 _DECODE_SCHEMA = T.StructType([
     T.StructField("m", T.ArrayType(CURATED_SCHEMA), True), T.StructField(CORRUPT, T.StringType(), True)])
+# Text that closes that list itself has a "]" behind an object. It is parsed once more as the value of a
+# field, where a "]" cannot follow: what is right in both places is one value.
+_CLOSES_LIST = r"\}[ \t\n\r]*\]"
+_FIELD_SCHEMA = T.StructType([T.StructField("m", T.StringType(), True), T.StructField(CORRUPT, T.StringType(), True)])
 _STRICT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "false",
            "allowSingleQuotes": "false"}
 _LENIENT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
@@ -47,12 +51,15 @@ def _payload_text(value_col: str = "value") -> F.Column:
 def decode_payload(df: DataFrame, value_col: str = "value", strict: bool = True) -> DataFrame:
     """Add ``msg`` (the parsed curated struct) and ``status`` (empty/malformed/no_key/kept)."""
     text = _payload_text(value_col)
-    parsed = F.from_json(F.concat(F.lit('{"m":['), text, F.lit("]}")), _DECODE_SCHEMA, _STRICT if strict else _LENIENT)
+    options = _STRICT if strict else _LENIENT
+    parsed = F.from_json(F.concat(F.lit('{"m":['), text, F.lit("]}")), _DECODE_SCHEMA, options)
+    one_value = F.when(text.rlike(_CLOSES_LIST), F.from_json(
+        F.concat(F.lit('{"m":'), text, F.lit("}")), _FIELD_SCHEMA, options)[CORRUPT].isNull()).otherwise(True)
     status = (F.when(F.col(value_col).isNull() | (F.length(text) == 0), F.lit(EMPTY))
               .when(F.col("msg").isNull() | ~text.rlike(_OBJECT_SHAPE), F.lit(MALFORMED))
               .when(F.col("msg.review_id_indexed").isNull(), F.lit(NO_KEY))
               .otherwise(F.lit(KEPT)))
-    one = F.col(f"_parsed.{CORRUPT}").isNull() & (F.size("_parsed.m") == 1)
+    one = F.col(f"_parsed.{CORRUPT}").isNull() & (F.size("_parsed.m") == 1) & one_value
     # A generated column is computed once, however many expressions and filters read it.
     return (df.select("*", F.explode_outer(F.array(parsed)).alias("_parsed")).withColumn("msg", F.when(one, F.get("_parsed.m", F.lit(0))))
             .drop("_parsed").withColumn("status", status))

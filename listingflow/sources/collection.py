@@ -1,7 +1,7 @@
 """The curated collection: a document store read under the curated schema.
 
 An endpoint names a data source format and its options. The default is a Parquet
-folder; a document store is used by naming its connector format and options
+folder, of which ``read_collection`` knows the current version; a document store is used by naming its connector format and options
 (for example ``format="mongodb"`` with ``database`` and ``collection``), which
 then must be on the classpath.
 """
@@ -13,6 +13,8 @@ from pyspark.sql import types as T
 
 from listingflow.operators.cleaning import conform_schema
 from listingflow.schemas import CURATED_SCHEMA
+from listingflow.sources.scratch import materialize
+from listingflow.sources.versions import Folders
 
 
 @dataclass(frozen=True)
@@ -32,22 +34,37 @@ def read_collection(spark: SparkSession, endpoint, schema: T.StructType = CURATE
     """Scan the whole collection, conformed to ``schema`` by exact field name.
 
     Fields outside the schema (such as a document ``_id``) are discarded and absent
-    ones read as null; values, nulls and empty lists are kept as stored. The columns of
-    all Parquet files count, not only those of the first; a connector gets the schema.
+    ones read as null; values, nulls and empty lists are kept as stored. In a folder that
+    others filled, the columns of all Parquet files count, not only those of the first; a connector gets the schema.
     """
     ep = _as_endpoint(endpoint)
-    reader = spark.read.format(ep.format)
-    reader = reader.option("mergeSchema", True) if ep.format == "parquet" else reader.schema(schema)
-    reader = reader.options(**ep.options)
-    df = reader.load(ep.path) if ep.path else reader.load()
+    reader = spark.read.format(ep.format).options(**ep.options)
+    if ep.format != "parquet":
+        df = reader.schema(schema).load(ep.path) if ep.path else reader.schema(schema).load()
+    elif written := Folders(spark, ep.path).read():
+        df = reader.load([f"{ep.path.rstrip('/')}/{name}" for name in written])
+    else:
+        df = reader.option("mergeSchema", True).load(ep.path)
     return conform_schema(df, schema)
 
 
 def write_collection(df: DataFrame, endpoint) -> None:
-    """Replace the collection's contents with ``df`` (overwrite mode)."""
+    """Replace the collection's contents with ``df``, which may be computed from the collection itself.
+
+    Parquet rows are written beside the old ones, which stay readable until the new ones are complete.
+    If writing fails, nothing changes. A connector overwrites in its own way; it gets rows that are
+    already computed, so a failing computation never empties the store.
+    """
     ep = _as_endpoint(endpoint)
-    writer = df.write.format(ep.format).options(**ep.options).mode("overwrite")
-    if ep.path:
-        writer.save(ep.path)
-    else:
-        writer.save()
+    if ep.format != "parquet":
+        writer = materialize(df, "collection").write.format(ep.format).options(**ep.options).mode("overwrite")
+        writer.save(ep.path) if ep.path else writer.save()
+        return
+    folders = Folders(df.sparkSession, ep.path)
+    name = folders.reserve()
+    try:
+        df.write.options(**ep.options).mode("overwrite").parquet(f"{folders.path}/{name}")
+    except Exception:
+        folders.give_back(name)
+        raise
+    folders.switch(lambda old: [name])

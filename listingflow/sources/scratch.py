@@ -38,9 +38,3 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = new_location(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system that Spark can reach."""
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)

@@ -5,8 +5,11 @@ one folder per writer and batch, and resolved when read: for every review
 code and every column, the latest non-null value wins, ordered by source (an
 imported snapshot before messages), then message timestamp, partition and
 offset. Writing a batch replaces only that writer's folder for it (dynamic partition
-overwrite), so writers that number their batches alike never meet, and a batch written again after a failure changes nothing, and the
-resolution does not depend on how messages were grouped into batches.
+overwrite), so writers that number their batches alike never meet, and a batch written again after a
+failure changes nothing. The resolution does not depend on how messages were grouped into batches.
+
+Which folders count is an entry of ``versions.Folders``, which writers, compaction and purges all check: a
+batch that was being written while the log was replaced is written to the new log as well.
 
 To serve from a real index instead, write each resolved batch with that index's
 connector keyed by ``review_id_indexed`` (for example an upsert with a mapping id).
@@ -19,7 +22,8 @@ from pyspark.sql import types as T
 from listingflow.operators.cleaning import conformed_columns
 from listingflow.schemas import SERVING_KEY, SERVING_SCHEMA
 from listingflow.sources.collection import Endpoint
-from listingflow.sources.scratch import path_exists
+from listingflow.sources.files import path_exists
+from listingflow.sources.versions import Folders
 
 ORDER_FIELDS = [
     T.StructField("_source", T.IntegerType(), True),
@@ -27,12 +31,13 @@ ORDER_FIELDS = [
     T.StructField("_partition", T.IntegerType(), True),
     T.StructField("_offset", T.LongType(), True),
 ]
-LOG_SCHEMA = T.StructType(SERVING_SCHEMA.fields + ORDER_FIELDS + [
+ROW_SCHEMA = T.StructType(SERVING_SCHEMA.fields + ORDER_FIELDS)
+LOG_SCHEMA = T.StructType(ROW_SCHEMA.fields + [
     T.StructField("writer", T.StringType(), True), T.StructField("batch", T.LongType(), True)])
 SNAPSHOT_SOURCE, MESSAGE_SOURCE = 0, 1
 SNAPSHOT_WRITER, COMPACTED_WRITER = "snapshot", "compacted"
-#: Folders that hold the log in turn: compaction fills the one not in use.
-LOG_FOLDERS = ("log", "log-2")
+#: The folder of a new table's batches.
+FIRST_LOG = "log"
 
 
 def latest_values(rows: DataFrame, key: str = SERVING_KEY) -> DataFrame:
@@ -91,29 +96,41 @@ class ServingTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._turns_path = f"{self.path}/turns"
-
-    def _turn(self) -> int:
-        """How often the table was compacted."""
-        if not path_exists(self.spark, self._turns_path):
-            return 0
-        return self.spark.read.schema("turn int").parquet(self._turns_path).agg(F.max("turn")).first()[0] or 0
+        self.folders = Folders(spark, path, first=[FIRST_LOG])
 
-    @property
-    def log_path(self) -> str:
-        """The log in use."""
-        return f"{self.path}/{LOG_FOLDERS[self._turn() % 2]}"
+    def _log(self) -> str:
+        """The folder that batches are written to: the last one read."""
+        return self.folders.read()[-1]
 
     def _write(self, rows: DataFrame, writer: str, batch_id: int) -> None:
-        (rows.withColumn("writer", F.lit(writer)).withColumn("batch", F.lit(batch_id).cast("long"))
-         .select(*LOG_SCHEMA.fieldNames())
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("writer", "batch").parquet(self.log_path))
+        """Write a batch to the log; if another log was opened meanwhile, write it there too.
+
+        The old log may have been compacted or purged before the batch was complete.
+        """
+        batch = rows.withColumn("writer", F.lit(writer)).withColumn("batch", F.lit(batch_id).cast("long"))
+        log = None
+        while log != (log := self._log()):
+            self._put(batch, log, "dynamic")
+
+    def _put(self, rows: DataFrame, folder: str, overwriting: str = "static") -> None:
+        (rows.select(*LOG_SCHEMA.fieldNames()).write.mode("overwrite").option("partitionOverwriteMode", overwriting)
+         .partitionBy("writer", "batch").parquet(f"{self.path}/{folder}"))
+
+    def _new_log(self) -> str:
+        name = self.folders.reserve()
+        self._put(self.spark.createDataFrame([], LOG_SCHEMA), name)
+        return name
+
+    def logged_rows(self, folders: list[str] | None = None) -> DataFrame:
+        """The rows of all batches that count, as written."""
+        paths = [f"{self.path}/{name}" for name in folders or self.folders.read()]
+        return self.spark.read.schema(ROW_SCHEMA).option("recursiveFileLookup", True).parquet(*paths)
 
     def create(self) -> "ServingTable":
         """Create the table empty (its schema is fixed), or keep it if it exists."""
-        empty = self.spark.createDataFrame([], LOG_SCHEMA)
-        empty.write.mode("append").partitionBy("writer", "batch").parquet(self.log_path)
+        if not path_exists(self.spark, f"{self.path}/{self._log()}"):
+            self.spark.createDataFrame([], LOG_SCHEMA).write.mode("append").partitionBy("writer", "batch").parquet(
+                f"{self.path}/{self._log()}")
         return self
 
     def upsert(self, scored: DataFrame, batch_id: int, writer: str = "upsert") -> None:
@@ -143,27 +160,27 @@ class ServingTable:
 
     def read(self) -> DataFrame:
         """The resolved table: one row per review code, serving columns."""
-        log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        return latest_values(log)
-
-    def _replace(self, rows: DataFrame, folder: str) -> None:
-        (rows.select(*LOG_SCHEMA.fieldNames()).write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy("writer", "batch").parquet(f"{self.path}/{folder}"))
+        return latest_values(self.logged_rows())
 
     def compact(self) -> None:
         """Put one batch in place of all earlier ones, without changing what readers see.
 
-        The new log is written beside the old one and comes into use when it is complete,
-        so a failure changes nothing and readers of the old log finish undisturbed. Run it
-        between batches, not while one is written, and after importing a snapshot.
+        It may run at any time, also while a stream writes. Batches go to a new log from the start on, and the
+        earlier ones are read, resolved and replaced in one step. A failure changes no result.
         """
-        turn = self._turn() + 1
-        rows = winning_rows(self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path))
-        self._replace(rows.withColumn("writer", F.lit(COMPACTED_WRITER)).withColumn("batch", F.lit(turn).cast("long")),
-                      LOG_FOLDERS[turn % 2])
-        self.spark.createDataFrame([(turn,)], "turn int").coalesce(1).write.mode("append").parquet(self._turns_path)
+        log, resolved = self._new_log(), self.folders.reserve()
+        earlier = self.folders.switch(lambda read: read + [log])[:-1]
+        rows = winning_rows(self.logged_rows(earlier))
+        self._put(rows.withColumn("writer", F.lit(COMPACTED_WRITER)).withColumn("batch", F.lit(0).cast("long")), resolved)
+        now = self.folders.switch(lambda read: [resolved, *read[len(earlier):]] if read[:len(earlier)] == earlier else read)
+        if resolved not in now:  # the table was purged or compacted by someone else
+            self._put(self.spark.createDataFrame([], LOG_SCHEMA), resolved)
+            self.folders.give_back(resolved)
 
     def purge(self) -> None:
-        """Remove every row, also from the log of before the last compaction, and keep the table."""
-        for folder in LOG_FOLDERS:
-            self._replace(self.spark.createDataFrame([], LOG_SCHEMA), folder)
+        """Remove every row, also those from before earlier compactions, and keep the table."""
+        log = self._new_log()
+        self.folders.switch(lambda read: [log])
+        for name in self.folders.reserve_unread():
+            self._put(self.spark.createDataFrame([], LOG_SCHEMA), name)
+            self.folders.give_back(name)

@@ -8,7 +8,7 @@ from listingflow.operators.pricing import StubPriceModel
 from listingflow.plans import serving_jobs as jobs
 from listingflow.plans import sql_text
 from listingflow.schemas import SCORED_COLUMNS, SERVING_SCHEMA
-from listingflow.sources.serving_table import LOG_FOLDERS, LOG_SCHEMA, ServingTable
+from listingflow.sources.serving_table import ROW_SCHEMA, ServingTable
 from listingflow.streaming.price_stream import start_price_stream, write_batch, classify_records
 from tests.conftest import tables
 from tests.oracle import assert_same, duck_rows
@@ -165,6 +165,12 @@ def test_batches_also_reach_an_external_index(spark, scratch):
     assert written.exceptAll(table.read()).count() == 0 and table.read().exceptAll(written).count() == 0
 
 
+def _batches(spark, table):
+    """The batches that readers see, by their folders."""
+    files = table.logged_rows().select("_metadata.file_path").distinct().collect()
+    return sorted({"/".join(r["file_path"].split("/")[-3:-1]) for r in files})
+
+
 def test_compaction_changes_no_result(spark, scratch):
     plain, compacted = (ServingTable(spark, f"{scratch}/{name}").create() for name in ("plain", "compacted"))
     batches = _golden_batches(spark)
@@ -176,11 +182,11 @@ def test_compaction_changes_no_result(spark, scratch):
         plain.upsert(batches[n], n)
         compacted.upsert(batches[n], n)
         compacted.compact()
-        assert spark.read.parquet(compacted.log_path).select("writer", "batch").distinct().count() == 1
+        assert _batches(spark, compacted) == ["writer=compacted/batch=0"]
         assert plain.read().exceptAll(compacted.read()).isEmpty() and compacted.read().exceptAll(plain.read()).isEmpty()
     compacted.purge()
     assert compacted.read().isEmpty()
-    assert all(spark.read.schema(LOG_SCHEMA).parquet(f"{scratch}/compacted/{folder}").isEmpty() for folder in LOG_FOLDERS)
+    assert spark.read.schema(ROW_SCHEMA).option("recursiveFileLookup", True).parquet(f"{scratch}/compacted").isEmpty()
 
 
 def test_stream_from_a_time(spark, scratch):
