@@ -9,7 +9,8 @@ The score is the confidence in the choice: how far the winner's size lies below
 share of it, through a fixed curve. ``accepted`` is false where the margin is too narrow to tell.
 
 The dictionaries come from at most ``SAMPLE_ROWS`` different labelled texts for each language, those with
-the smallest hashes, and hold ``DICTIONARY_BYTES`` each, so they travel with the tasks.
+the smallest hashes, of which the first ``SAMPLE_CHARS`` characters are learned. They hold
+``DICTIONARY_BYTES`` each, so they travel with the tasks. Predictions read whole texts.
 
 Defined results: texts that are null or have no letter are ``und`` with a score of 0 and not accepted.
 Rows without text or language are not learned from. An empty table gives an empty result; without
@@ -75,7 +76,7 @@ class _Sizes:
 
     def choose(self, text: str | None) -> tuple[str, float, bool]:
         words = letters(text or "")
-        if not words or not self.names:
+        if not self.names or not any(map(str.isalpha, words)):  # fractions and raised numbers may be left
             return UNKNOWN, 0.0, False
         data = memoryview(words.encode())
         blocks = [data[at:at + BLOCK_BYTES] for at in range(0, len(data), BLOCK_BYTES)]
