@@ -7,8 +7,8 @@ identifier of each group.
 
 A splitter holds the start of a text and a hash of all of it, so its size is bounded however long
 the texts are. It also holds one of ``PIECES`` slices of the identifiers: a text that a large share
-of all rows repeat is sorted as that many separate groups. The winners of the slices are then
-compared by SHA-256 of the text.
+of all rows repeat is sorted as that many separate groups. The first row and the size of each are then
+merged by SHA-256 of the text.
 
 Defined results: a null text counts as empty, and all empty texts are one group. Of rows equal in
 text and identifier, one stays. Null identifiers come last, so a row without one stays only if all
@@ -40,14 +40,15 @@ def mark_copies(docs: DataFrame, text: str = "text", id: str = "doc_id") -> Data
     content = docs.select(docs[id].alias("id"), normalized(docs[text]).alias("content"))
     keys = {"head": F.substring("content", 1, HEAD), "content_hash": F.xxhash64("content"),
             "piece": F.pmod(F.xxhash64("id"), F.lit(PIECES))}
-    equal = Window.partitionBy(*keys, "content").orderBy(F.col("id").asc_nulls_last())
+    same = Window.partitionBy(*keys, "content")
+    equal = same.orderBy(F.col("id").asc_nulls_last())
     ranked = (content.withColumns(keys)
               .repartitionByRange(*keys)
               .select("id", F.unhex(F.sha2("content", 256)).alias("digest"),
-                      F.row_number().over(equal).alias("place"))
+                      F.row_number().over(equal).alias("place"), F.count("*").over(same).alias("size"))
               .checkpoint())
-    groups = (ranked.groupBy("digest")
-              .agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
+    groups = (ranked.where("place = 1").groupBy("digest")  # the smallest identifier of each slice
+              .agg(F.min("id").alias("keep_id"), F.sum("size").alias("group_size"))
               .where("group_size > 1")
               .checkpoint())  # read back, it is joined like any table, so that a hot text can be split
     alone = F.col("group_size").isNull()
