@@ -7,12 +7,16 @@ first of equals, so that the counts of the sections add up to the count of the t
 
 Sections are what a separator leaves apart; the separator belongs to the section it ends.
 
+The tokenizer library cannot split very long runs of white space. Texts with one are encoded by
+``byte_bpe``, which gives the same tokens.
+
 Defined results: a null or empty text has no tokens and one section without tokens. Executors read
 the vocabulary from the same path as the driver. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -22,10 +26,13 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from listingflow.llm.byte_bpe import encoder
 from listingflow.llm.text_bytes import small_pieces
 from listingflow.llm.vocabulary import SPLIT_PATTERN, read_ranks
 
 PIECE_BYTES = 4_000_000
+#: Characters of white space in a row that the tokenizer library splits safely.
+LONG_SPACE = 100_000
 
 
 @cache
@@ -38,6 +45,13 @@ def _encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
 
 
+def token_ids(text: str, path: str) -> np.ndarray:
+    """The ids of a text's tokens."""
+    if len(text) > LONG_SPACE and max(map(len, re.findall(r"\s+", text)), default=0) > LONG_SPACE:
+        return np.frombuffer(encoder(path)(text), "<u4").astype(np.int64)
+    return np.array(_encoding(path)[0].encode_ordinary(text), np.int64)
+
+
 def section_of_tokens(ends: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The section that each token counts for.
 
@@ -57,12 +71,12 @@ def count_tokens(docs: DataFrame, vocabulary: str, text: str = "text", id: str =
                  separator: str = "\n") -> DataFrame:
     """``id``, n_tokens, n_crossing (boundaries inside a token) and section_tokens, by row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, sizes = _encoding(vocabulary)
+        sizes = _encoding(vocabulary)[1]
         for batch in small_pieces(batches, 1, PIECE_BYTES):
             totals, crossing, sections = [], [], []
             for value in batch.column(1).to_pylist():
                 whole = value or ""
-                ends = np.cumsum(sizes[np.array(encoding.encode_ordinary(whole), np.int64)])
+                ends = np.cumsum(sizes[token_ids(whole, vocabulary)])
                 parts = np.array([len(x.encode()) for x in whole.split(separator)])
                 parts[:-1] += len(separator.encode())
                 bounds = np.append(0, np.cumsum(parts))
