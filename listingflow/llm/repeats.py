@@ -71,7 +71,7 @@ def repeated_spans(docs: DataFrame, text: str = "text", id: str = "doc_id", min_
         "text_key", "row_key",
         F.struct((F.col("start") + F.col("first")).alias("first"),
                  (F.col("start") + F.col("last") + (min_length - 1)).alias("last")).alias("span"))
-    return spans.groupBy("text_key", "row_key").agg(F.collect_list("span").alias("spans"))
+    return spans.groupBy("text_key", "row_key").agg(F.collect_set("span").alias("spans"))  # equal rows share a key
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", id: str = "doc_id", min_length: int = 200) -> DataFrame:
@@ -161,7 +161,7 @@ def _matches(texts: DataFrame, runs: DataFrame, min_length: int) -> DataFrame:
         lambda batches: _run_texts(batches, min_length), schema)
     # A number keeps small partitions apart: sorting suffixes takes far longer than reading them.
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = cut.repartition(parts, "anchor", "shard").sortWithinPartitions("anchor", "shard")
+    dealt = cut.repartition(parts, "anchor", "shard").sortWithinPartitions("anchor", "shard", "content")
     compared = dealt.mapInArrow(
         lambda batches: _compare(batches, min_length),
         "anchor long, content long, first int, last int, shards int, part int, windows binary").checkpoint()
@@ -218,9 +218,9 @@ WINDOW = np.dtype([("hash", "<u8"), ("content", "<i8"), ("at", "<i4")])
 
 
 def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows in batches of about ``SHARD_BYTES`` that end where an anchor's shard ends."""
+    """Rows in batches of about ``SHARD_BYTES`` that end where an anchor's shard ends; each text once."""
     held: list[pa.RecordBatch] = []
-    for batch in small_pieces(batches, 4, SHARD_BYTES // 4):
+    for batch in small_pieces(_once(batches), 4, SHARD_BYTES // 4):
         key = np.stack([batch.column(0).to_numpy(), batch.column(3).to_numpy()])
         if held:
             last = [held[-1].column(c)[-1].as_py() for c in (0, 3)]
@@ -235,6 +235,17 @@ def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.concat_batches(held)
 
 
+def _once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows without those that equal the row before in anchor and content, as equal documents give."""
+    last = None
+    for batch in batches:
+        if batch.num_rows:
+            keys = np.stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()])
+            new = np.append(last is None or (keys[:, 0] != last).any(), (keys[:, 1:] != keys[:, :-1]).any(0))
+            last = keys[:, -1]
+            yield batch if new.all() else batch.filter(pa.array(new))
+
+
 def _split_windows(batch: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray, windows: np.ndarray,
                    min_length: int) -> Iterator[pa.RecordBatch]:
     """For each anchor that is split over shards, its windows here in ranges of their hashes, each sorted."""
