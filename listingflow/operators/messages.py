@@ -9,10 +9,11 @@ malformed. Null or zero-length payloads are empty; a decoded message without a
 review code has no key.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from listingflow.functions.parsing import parse_count, parse_percent, parse_price, parse_rating
 from listingflow.schemas import CURATED_COLUMNS, CURATED_SCHEMA
 
 CORRUPT = "_corrupt_record"
@@ -65,6 +66,25 @@ def decode_payload(df: DataFrame, value_col: str = "value", strict: bool = True)
             .drop("_parsed").withColumn("status", status))
 
 
+#: Fields whose numbers some producers send as text, and how listings read such text.
+TEXT_NUMBERS = {"discounted_price": parse_price, "actual_price": parse_price, "discount_percentage": parse_percent,
+                "rating": parse_rating, "rating_count": parse_count}
+
+
+def repaired_payload(value_col: str = "value") -> Column:
+    """The payload with numbers in place of text in its numeric fields; null where the text holds none.
+
+    Inside JSON text a quote has a backslash before it, so only names and values of fields are found.
+    """
+    text = _payload_text(value_col)
+    sent = F.from_json(text, ", ".join(f"{name} string" for name in TEXT_NUMBERS))
+    for name, parse in TEXT_NUMBERS.items():
+        as_text = rf'(?<!\\)"{name}"\s*:\s*"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+        number = F.replace(parse(sent[name]).cast("string"), F.lit("Infinity"), F.lit("1e999"))  # too large for a float
+        text = F.regexp_replace(text, F.lit(as_text), F.concat(F.lit(f'"{name}":'), F.coalesce(number, F.lit("null"))))
+    return text
+
+
 def drop_empty_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Skip records whose payload is null or zero-length."""
     return df.where(F.col(value_col).isNotNull() & (F.length(F.col(value_col)) > 0))

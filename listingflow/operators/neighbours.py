@@ -1,4 +1,4 @@
-"""Top-k most similar products for every product, without comparing all pairs.
+"""Top-k most similar products for every product, exact or approximate.
 
 Products with the same description have the same vector, so they are first
 collapsed into groups (identified by their smallest product code); a very common
@@ -10,32 +10,25 @@ neighbours are found in two ways:
   compared only with the groups in its own and the next window of ``window``
   positions. Pairs per group are bounded by ``orders * 3 * window`` whatever the
   catalogue size, and every window holds exactly ``window`` groups, so no key is hot.
-* exact: the approximate 20th-best similarity ``t`` of a group bounds the
-  Euclidean radius ``sqrt(2 - 2t)`` that holds every true neighbour of unit
-  vectors. Three pivot vectors give each group three distances; by the triangle
-  inequality a neighbour lies within the radius in each of them, so probing the
-  grid cells that overlap that box finds all of them. Grids come in levels of
-  halving cell size and each group probes the finest level that covers its
-  radius. Candidates are checked with the exact dot product.
+* exact: the vectors are cut into blocks, and every block is multiplied with every other one in
+  a task of its own. The work grows with the square of the number of different descriptions,
+  but only ``k`` candidates for each group leave a task.
 
 Group lists are then expanded to products: each product takes its own group's
 other members (similarity of the vector with itself) and the members of its
 group's neighbour groups, ranked by similarity rounded to 6 places, then code.
 """
 
-import math
 import random
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingflow.operators.encoding import with_positions
+from listingflow.operators.similarity import similar_to_anchors
 from listingflow.operators.text import TextVectors
 from listingflow.sources.scratch import materialize
 
-_MARGIN = 1e-6
-
-
 def dot(a: Column, b: Column) -> Column:
     """Dot product of two equal-length arrays of doubles (summed in index order)."""
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
@@ -45,11 +38,6 @@ def _literal(values) -> Column:
     return F.array(*[F.lit(float(v)) for v in values])
 
 
-def _distance(vec: Column, pivot: list[float]) -> Column:
-    diff = F.zip_with(vec, _literal(pivot), lambda x, y: (x - y) * (x - y))
-    return F.sqrt(F.aggregate(diff, F.lit(0.0), lambda acc, x: acc + x))
-
-
 def description_groups(descriptions: DataFrame, id_col: str, text_col: str, width: int):
     """``(members, vectors)``: product -> group, and one unit vector per group.
 
@@ -129,60 +117,10 @@ def refine(top: DataFrame, vectors: DataFrame, k: int, rounds: int = 2) -> DataF
     return top
 
 
-def exact_pairs(vectors: DataFrame, approx_top: DataFrame, k: int) -> DataFrame:
-    """Scored group pairs containing every group's true top ``k`` (see module notes)."""
-    norms = vectors.select("gid", dot(F.col("vector"), F.col("vector")).alias("_self"))
-    found = approx_top.groupBy("a").agg(F.count(F.lit(1)).alias("_n"), F.min("similarity").alias("_t"))
-    bounds = (norms.join(found.withColumnRenamed("a", "gid"), "gid", "left")
-              .select("gid", "_self",
-                      F.when(F.col("_n") >= k, F.col("_t")).otherwise(F.lit(0.0)).alias("_t")))
-    # Pivots: the smallest group, then two far-apart groups (one vector each to the driver).
-    first = vectors.orderBy("gid").select("vector").first()
-    if first is None:
-        return approx_top.select("a", "b", "similarity")
-    p1 = list(first.vector)
-    p2 = list(vectors.agg(F.max_by("vector", _distance(F.col("vector"), p1))).first()[0])
-    p3 = list(vectors.agg(F.max_by("vector", F.least(_distance(F.col("vector"), p1),
-                                                      _distance(F.col("vector"), p2)))).first()[0])
-    pivots = [p1, p2, p3]
-    placed = vectors.select("gid", *[_distance(F.col("vector"), p).alias(f"_d{j}") for j, p in enumerate(pivots)])
-    radius = F.sqrt(F.greatest(F.lit(0.0), F.lit(2.0) - 2 * (F.col("_t") - _MARGIN)))
-    anchors = (placed.join(bounds.where(F.col("_self") > 0), "gid")
-               .select("gid", "_d0", "_d1", "_d2", radius.alias("_r")))
-    tightest, widest = anchors.agg(F.min("_r"), F.max("_r")).first()
-    if widest is None:
-        return approx_top.select("a", "b", "similarity")
-    # A grid per level with sides widest / 2^level; each anchor probes the finest level
-    # whose side still covers its radius, so at most 3 cells per pivot distance (27 in
-    # all), and a dense crowd of groups is split as finely as its own radii require.
-    top_side = max(float(widest), 1e-6)
-    levels = max(0, min(30, int(math.floor(math.log2(top_side / max(float(tightest), 1e-6))))))
-    level = F.least(F.lit(levels), F.greatest(F.lit(0), F.floor(
-        F.log2(F.lit(top_side) / F.greatest(F.col("_r"), F.lit(1e-6)))).cast("int")))
-    side = F.lit(top_side) / F.pow(F.lit(2.0), F.col("_level"))
-    probes = anchors.select(F.col("gid").alias("a"), "_d0", "_d1", "_d2", "_r", level.alias("_level"))
-    for j in range(3):
-        probes = probes.withColumn(f"_c{j}", F.explode(F.sequence(
-            F.floor((F.col(f"_d{j}") - F.col("_r")) / side).cast("long"),
-            F.floor((F.col(f"_d{j}") + F.col("_r")) / side).cast("long"))))
-    # Every group is placed on every level (levels + 1 small rows per group).
-    cells = (placed.select(F.col("gid").alias("b"), *[F.col(f"_d{j}").alias(f"_e{j}") for j in range(3)],
-                           F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("_level"))
-             .select("b", "_e0", "_e1", "_e2", "_level",
-                     *[F.floor(F.col(f"_e{j}") / side).cast("long").alias(f"_c{j}") for j in range(3)]))
-    within = F.col("a") != F.col("b")
-    for j in range(3):
-        within = within & (F.abs(F.col(f"_d{j}") - F.col(f"_e{j}")) <= F.col("_r"))
-    candidates = probes.join(cells, ["_level", "_c0", "_c1", "_c2"]).where(within).select("a", "b")
-    # Every group also meets the k + 1 smallest groups, which settles ties at similarity 0.
-    smallest = [r.gid for r in vectors.select("gid").orderBy("gid").limit(k + 1).collect()]
-    fill = (vectors.select(F.col("gid").alias("a"),
-                           F.explode(F.array(*[F.lit(g) for g in smallest])).alias("b"))
-            .where(F.col("a") != F.col("b")))
-    scored = _scored(candidates.unionByName(fill).distinct(), vectors)
-    t = bounds.select(F.col("gid").alias("a"), "_t")
-    kept = scored.join(t, "a").where(F.col("similarity") >= F.col("_t") - _MARGIN).select("a", "b", "similarity")
-    return kept.unionByName(approx_top.select("a", "b", "similarity"))
+def exact_top_groups(vectors: DataFrame, k: int) -> DataFrame:
+    """``(a, b, similarity)``: every group's true ``k`` nearest groups, by comparing blocks of all vectors."""
+    found = similar_to_anchors(vectors, vectors, "gid", k + 1)  # a group is among its own nearest, or behind k others
+    return _top_groups(found.where("anchor_id <> gid").select(F.col("anchor_id").alias("a"), F.col("gid").alias("b"), "similarity"), k)
 
 
 def expand_to_products(members: DataFrame, vectors: DataFrame, group_top: DataFrame, k: int) -> DataFrame:
@@ -211,18 +149,15 @@ def all_anchor_neighbours(descriptions: DataFrame, id_col: str = "product_id_ind
                           rounds: int = 2) -> DataFrame:
     """For every product, its ``k`` most similar other products (exact or approximate).
 
-    The approximate lists come from sorted neighbourhoods refined by ``rounds`` of
-    neighbour descent; the exact lists then verify them with the pivot grid.
+    The approximate lists come from sorted neighbourhoods refined by ``rounds`` of neighbour descent.
     """
     members, vectors = description_groups(descriptions, id_col, text_col, width)
     vectors = materialize(vectors, "group-vectors")
-    seed_pairs = approximate_pairs(vectors, width, orders=orders, bits=bits, window=window)
-    seeded = materialize(_top_groups(_scored(seed_pairs, vectors), k), "neighbour-lists")
-    approx = refine(seeded, vectors, k, rounds)
     if exact:
-        group_top = _top_groups(exact_pairs(vectors, approx, k), k)
+        group_top = exact_top_groups(vectors, k)
     else:
-        group_top = approx
+        seed_pairs = approximate_pairs(vectors, width, orders=orders, bits=bits, window=window)
+        group_top = refine(materialize(_top_groups(_scored(seed_pairs, vectors), k), "neighbour-lists"), vectors, k, rounds)
     out = expand_to_products(members, vectors, group_top, k)
     return out.select(F.col("anchor_id").cast("int"), F.col("product_id_indexed").cast("int"),
                       F.col("similarity").cast("double"), "rank")

@@ -1,12 +1,13 @@
-"""Ways to bring the serving table up to the stored reviews: catch up on what it lacks, or fill it anew.
+"""Ways to compare the serving table with the stored reviews, to catch up on what it lacks, and to fill it anew.
 
-Both go through the topic and the checkpointed price stream, as live messages do.
+Catching up and filling go through the topic and the checkpointed price stream, as live messages do.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingflow.operators.encoding import decode_index
+from listingflow.operators.pricing import score_prices
 from listingflow.plans.ingest import KINDS
 from listingflow.plans.listing_jobs import ingest_to_collection
 from listingflow.plans.publish import publish_listings
@@ -49,3 +50,24 @@ def with_raw_ids(served: DataFrame, dictionaries: DataFrame) -> DataFrame:
         codes = dictionaries.where(F.col("kind") == kind).select("value", "code")
         served = decode_index(served, codes, f"{kind}_id_indexed", f"{kind}_id")
     return served.select(*SERVING_COLUMNS, *[f"{kind}_id" for kind in KINDS])
+
+
+def drift(docs: DataFrame, served: DataFrame, model, order_col: str = "_id") -> DataFrame:
+    """Review codes whose served row is not what publishing ``docs`` in the order of ``order_col`` would leave.
+
+    Returns the code, ``status`` and ``outdated_columns``: ``missing`` codes are stored but not served,
+    ``orphaned`` ones served but not stored, and ``outdated`` ones differ in the columns listed. A stored null
+    never counts, as it would not replace a served value.
+    """
+    values = sorted(c for c in SERVING_COLUMNS if c != SERVING_KEY)
+    stored = score_prices(docs.where(F.col(SERVING_KEY).isNotNull()), model)
+    expected = stored.groupBy(F.col(SERVING_KEY).cast("long").alias(SERVING_KEY)).agg(F.struct(*[
+        F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order_col))).alias(c) for c in values]).alias("expected"))
+    both = expected.join(served.select(SERVING_KEY, F.struct(*values).alias("served")), SERVING_KEY, "full_outer")
+    outdated = F.array_compact(F.array(*[
+        F.when(F.col("expected")[c].isNotNull() & ~F.col("expected")[c].eqNullSafe(F.col("served")[c]), F.lit(c)) for c in values]))
+    one_side = F.when(F.col("served").isNull(), "missing").when(F.col("expected").isNull(), "orphaned")
+    return both.select(
+        SERVING_KEY, F.coalesce(one_side, F.lit("outdated")).alias("status"),
+        F.when(one_side.isNull(), outdated).otherwise(F.array().cast("array<string>")).alias("outdated_columns"),
+    ).where("status <> 'outdated' or size(outdated_columns) > 0")

@@ -4,15 +4,19 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from listingflow.operators.pricing import StubPriceModel, fit_price_model, load_model, save_model
 from listingflow.plans.publish import publish_listings
-from listingflow.schemas import SCORED_COLUMNS
+from listingflow.plans.serving import drift
+from listingflow.schemas import CURATED_SCHEMA, SCORED_COLUMNS
+from listingflow.sources.collection import read_collection
 from listingflow.sources.scratch import new_location
 from listingflow.sources.serving_table import ServingTable
 from listingflow.sources.tables import read_table, table_path
+from listingflow.streaming.daily_prices import daily_category_prices, start_daily_prices
 from listingflow.streaming.price_stream import (
-    backfill, message_counts, start_message_counts, start_price_stream,
+    backfill, message_counts, replay_quarantined, start_message_counts, start_price_stream,
 )
 
 TOPIC = "topic_messages"
@@ -76,3 +80,27 @@ def price_stream_trained_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_location(spark, "price-model")
     save_model(fit_price_model(read_table(spark, tables_dir, DOCS)), path)
     return scored_rows(run_price_stream(spark, table_path(tables_dir, TOPIC), load_model(path)))
+
+
+def replay_quarantined_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the topic into an empty serving table, then repair and serve the messages that were set aside."""
+    table, quarantine = ServingTable(spark, new_location(spark, "serving")), new_location(spark, "quarantine")
+    start_price_stream(spark, table_path(tables_dir, TOPIC), table, new_location(spark, "stream-checkpoint"),
+                       StubPriceModel(), quarantine_path=quarantine).awaitTermination()
+    replay_quarantined(spark, quarantine, table, StubPriceModel())
+    return scored_rows(table)
+
+
+def daily_category_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages, mean list price and mean predicted price per day and top-level category, from the streamed topic."""
+    log_path = new_location(spark, "daily-prices")
+    start_daily_prices(spark, table_path(tables_dir, TOPIC), log_path, new_location(spark, "stream-checkpoint"),
+                       StubPriceModel()).awaitTermination()
+    return daily_category_prices(spark.read.parquet(log_path))
+
+
+def serving_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review codes that are missing, outdated or orphaned in the serving table."""
+    schema = StructType([read_table(spark, tables_dir, DOCS).schema["_id"], *CURATED_SCHEMA])
+    docs = read_collection(spark, table_path(tables_dir, DOCS), schema)
+    return drift(docs, read_table(spark, tables_dir, "serving_docs"), StubPriceModel())

@@ -90,6 +90,20 @@ def upsert_to_index(scored: DataFrame, endpoint, key: str = SERVING_KEY) -> None
         writer.save()
 
 
+def purge_index(spark: SparkSession, endpoint) -> None:
+    """Remove every document from an external index and keep the index.
+
+    An empty batch overwrites it: connectors that keep documents by id delete those they hold, and
+    leave the index with its mapping.
+    """
+    ep = endpoint if isinstance(endpoint, Endpoint) else Endpoint(path=endpoint)
+    writer = spark.createDataFrame([], SERVING_SCHEMA).write.format(ep.format).options(**ep.options).mode("overwrite")
+    if ep.path:
+        writer.save(ep.path)
+    else:
+        writer.save()
+
+
 class ServingTable:
     """A keyed serving table stored under ``path`` (see the module notes)."""
 

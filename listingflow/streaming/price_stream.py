@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from listingflow.operators.messages import EMPTY, KEPT, MALFORMED, NO_KEY, decode_payload
+from listingflow.operators.messages import EMPTY, KEPT, MALFORMED, NO_KEY, decode_payload, repaired_payload
 from listingflow.operators.pricing import score_prices
 from listingflow.schemas import CURATED_COLUMNS
+from listingflow.sources.files import path_exists
+from listingflow.sources.scratch import materialize
 from listingflow.sources.serving_table import ServingTable, upsert_to_index
 from listingflow.sources.topic import read_topic, read_topic_stream
 
@@ -84,18 +86,21 @@ def start_price_stream(spark: SparkSession, topic, table: ServingTable, checkpoi
                        quarantine_path: str | None = None, available_now: bool = True,
                        processing_time: str | None = None,
                        max_files_per_trigger: int | None = None, index=None,
-                       starting: str = "earliest", since: datetime | None = None) -> StreamingQuery:
+                       starting: str = "earliest", since: datetime | None = None,
+                       redelivery: str | None = None) -> StreamingQuery:
     """Start the price stream from ``topic`` into ``table`` (checkpointed at ``checkpoint``).
 
     ``available_now`` processes what is on the topic and stops; otherwise the query
     runs until stopped, triggered every ``processing_time``. ``starting`` is where a new
     checkpoint begins on a Kafka topic. With ``since``, a new checkpoint begins in each
     partition at the lowest offset whose timestamp is at or after that time, on any topic;
-    a restarted query goes on from its checkpoint.
+    a restarted query goes on from its checkpoint. With ``redelivery`` (a time such as ``"1 hour"``), a
+    record that arrives again within that time is dropped before it is decoded and scored. The stream then
+    remembers the positions of what arrived in that time. Later copies change nothing either.
     """
     table.create()
     records = read_topic_stream(spark, topic, starting, max_files_per_trigger, since, f"{checkpoint.rstrip('/')}-starts")
-    classified = classify_records(records)
+    classified = classify_records(records if redelivery is None else first_deliveries(records, redelivery))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, batch_id, table, model, quarantine_path, index, _stream_id(spark, checkpoint))
@@ -103,6 +108,15 @@ def start_price_stream(spark: SparkSession, topic, table: ServingTable, checkpoi
     return run_stream(classified, sink, checkpoint, available_now, processing_time)
 
 
+def first_deliveries(records: DataFrame, within: str) -> DataFrame:
+    """The stream without records whose partition and offset arrived before, ``within`` a time.
+
+    The watermark follows the time of arrival, not that of the message, so late messages are never dropped.
+    """
+    return (records.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", within)
+            .dropDuplicatesWithinWatermark(["partition", "offset"]).drop("_arrived"))
+
+
 def _stream_id(spark: SparkSession, checkpoint: str) -> str:
     """The identifier that Spark gives a stream when its checkpoint is new, and keeps there."""
     return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()["value"])["id"]
@@ -115,6 +129,28 @@ def backfill(spark: SparkSession, topic, table: ServingTable, model, batch_id: i
                 writer=f"backfill-{uuid.uuid4().hex}")
 
 
+def quarantined(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """The messages that a stream set aside at ``quarantine_path`` and that were not replayed since."""
+    held = spark.read.parquet(quarantine_path)
+    served = f"{quarantine_path.rstrip('/')}-replayed"
+    if not path_exists(spark, served):
+        return held
+    return held.join(spark.read.parquet(served), ["partition", "offset"], "left_anti")
+
+
+def replay_quarantined(spark: SparkSession, quarantine_path: str, table: ServingTable, model) -> None:
+    """Repair the quarantined messages that sent numbers as text, and serve those that are now well-formed.
+
+    They keep their time and place on the topic, so values from newer messages stay. What cannot be repaired stays
+    in quarantine. A run that fails before it has noted what it served serves the same messages again,
+    which changes nothing.
+    """
+    repaired = quarantined(spark, quarantine_path).withColumn("value", repaired_payload())
+    rows = materialize(kept_rows(classify_records(repaired)), "repaired-messages")
+    table.upsert(score_prices(rows, model), 0, f"replay-{uuid.uuid4().hex}")
+    rows.select("partition", "offset").distinct().write.mode("append").parquet(f"{quarantine_path.rstrip('/')}-replayed")
+
+
 def start_message_counts(spark: SparkSession, topic, log_path: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Stream the topic and log, per batch, each record's position, outcome and review code."""

@@ -60,7 +60,7 @@ def test_candidate_plans_have_no_pair_joins(spark):
     members, vectors = nb.description_groups(product_descriptions(docs), "product_id_indexed", "about_product", 20)
     pairs = nb.approximate_pairs(vectors, 20)
     seeded = nb._top_groups(nb._scored(pairs, vectors), 20)
-    plans = [pairs, seeded, nb.refine(seeded, vectors, 20, rounds=1), nb.exact_pairs(vectors, seeded, 20)]
+    plans = [pairs, seeded, nb.refine(seeded, vectors, 20, rounds=1), nb.exact_top_groups(vectors, 20)]
     for df in plans:
         plan = df._jdf.queryExecution().executedPlan().toString()
         for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
