@@ -60,9 +60,11 @@ def decode_payload(df: DataFrame, value_col: str = "value", strict: bool = True)
               .when(F.col("msg").isNull() | ~text.rlike(_OBJECT_SHAPE), F.lit(MALFORMED))
               .when(F.col("msg.review_id_indexed").isNull(), F.lit(NO_KEY))
               .otherwise(F.lit(KEPT)))
-    one = F.col(f"_parsed.{CORRUPT}").isNull() & (F.size("_parsed.m") == 1) & one_value
+    one = F.col(f"_parsed.list.{CORRUPT}").isNull() & (F.size("_parsed.list.m") == 1) & F.col("_parsed.one_value")
     # A generated column is computed once, however many expressions and filters read it.
-    return (df.select("*", F.explode_outer(F.array(parsed)).alias("_parsed")).withColumn("msg", F.when(one, F.get("_parsed.m", F.lit(0))))
+    both = F.struct(parsed.alias("list"), one_value.alias("one_value"))
+    return (df.select("*", F.explode_outer(F.array(both)).alias("_parsed"))
+            .withColumn("msg", F.when(one, F.get("_parsed.list.m", F.lit(0))))
             .drop("_parsed").withColumn("status", status))
 
 

@@ -153,4 +153,6 @@ def test_repeated_publish_continues_offsets(spark, scratch):
 
 def test_each_message_is_parsed_once(spark):
     plan = jobs.decode_messages_job(spark, tables("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json") == 1
+    # Once as a message, and once more to see that it is one value, only where its text might close a list.
+    assert plan.count("from_json(StructField(m,ArrayType") == 1
+    assert plan.count("from_json") == 2 and "]) THEN isnull(from_json(StructField(m,StringType" in plan
