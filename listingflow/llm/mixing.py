@@ -9,32 +9,36 @@ In a shard, the documents lie in seeded order on a ring. The shard's blocks foll
 ring from a seeded start, so all but two documents are taken whole, and a ring that is passed again
 takes its documents again.
 
-Only the sizes of up to ``SHARDS`` shards for each source pass through the driver, never documents. A
-source of any size is spread over its shards.
+Only the sizes and places of documents are sorted, never their texts. Of each shard, the two documents in
+which its blocks begin and end are then enough to tell how often any other is taken, so texts stay where
+they are. A shard has about ``SHARD_WORDS`` words, however large its source is. One row for each shard, and so
+for that many words, passes through the driver and is sent to all executors.
 
 Defined results: null sizes count as 0; the null source is a source; rows without words are never
-taken; rows equal in all columns may be taken differently often. The result depends on the rows and
-the seed alone, not on their order. An empty table gives an empty result. Rows keep their columns; a
-column named like a result is replaced.
+taken; rows equal in all columns are taken alike, and where a block begins or ends in them, each gives an equal
+part in whole words. The result depends on the rows and the seed alone, not on their order. An empty table gives
+an empty result. Rows keep their columns; a column named like a result is replaced.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
+import random
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from listingflow.sources.scratch import materialize
+
 WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 #: Words in a block.
 BLOCK_WORDS = 64
-#: The most shards for a source (a power of two), and the words in one below that.
-SHARDS = 256
-SHARD_WORDS = 1_000_000
+#: About the number of words in a shard.
+SHARD_WORDS = 100_000_000
 #: Results of ``mix``.
 RESULTS = ("source_size", "target", "taken", "pieces")
 
@@ -88,59 +92,84 @@ def mix(docs: DataFrame, weights: Mapping[str | None, float] | Sequence[float],
     each time. ``weights`` is by source, or a sequence that is dealt again and again to the sources
     in order of their names by code point, null last.
     """
-    rows = docs.select(
-        F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[source].cast("string").alias("of"),
-        F.coalesce(docs[size], F.lit(0)).cast("long").alias("words"),
-        F.xxhash64(F.lit(seed), docs[id], docs[size]).alias("draw"))
-    rows = rows.withColumn("bucket", F.pmod("draw", F.lit(SHARDS)).cast("int"))
-    buckets: dict[str | None, dict[int, int]] = defaultdict(dict)
-    for r in rows.groupBy("of", "bucket").agg(F.sum("words").alias("words")).collect():
-        buckets[r["of"]][r["bucket"]] = r["words"]
-    rings = _rings(buckets, weights, share, max_repeats, block_words)
-    table = docs.sparkSession.createDataFrame(
-        rings, "ring_of string, ring_bucket int, shard int, source_size long, target double, ring long, chosen long")
-    placed = rows.join(F.broadcast(table), rows["of"].eqNullSafe(table["ring_of"]) & (rows["bucket"] == table["ring_bucket"]))
-    before = Window.partitionBy("of", "shard").orderBy("draw", F.xxhash64("row")).rowsBetween(Window.unboundedPreceding, -1)
-    start = F.pmod(F.xxhash64(F.lit(seed), "of", "shard"), F.greatest(F.ceil(F.col("ring") / block_words), F.lit(1))) * block_words
-    laid = (placed.withColumn("at", F.coalesce(F.sum("words").over(before), F.lit(0)))
-            .withColumn("start", F.least(start, F.col("ring"))))
+    spark, row = docs.sparkSession, F.struct(*[docs[c] for c in docs.columns])
+    rows = docs.select(row.alias("row"), docs[source].cast("string").alias("of"),
+                       F.coalesce(docs[size], F.lit(0)).cast("long").alias("words"), F.xxhash64(F.lit(seed), docs[id], row).alias("draw"))
+    places = materialize(rows.groupBy("of", "draw", "words").agg(F.count("*").alias("copies")), "places")
+    sizes = {r["of"]: r["size"] for r in places.groupBy("of").agg(F.sum(F.col("words") * F.col("copies")).alias("size")).collect()}
+    counts = spark.createDataFrame([(of, max(1, math.ceil(n / SHARD_WORDS))) for of, n in sizes.items()], "counted string, shards long")
+
+    def sharded(some: DataFrame) -> DataFrame:
+        return some.join(F.broadcast(counts), some["of"].eqNullSafe(counts["counted"])).withColumn(
+            "shard", F.pmod("draw", "shards")).drop("counted", "shards")
+
+    laid = sharded(places).withColumn("span", F.col("words") * F.col("copies"))
+    shards: dict[str | None, dict[int, int]] = defaultdict(dict)
+    for r in laid.groupBy("of", "shard").agg(F.sum("span").alias("ring")).collect():
+        shards[r["of"]][r["shard"]] = r["ring"]
+    rings = spark.createDataFrame(_rings(shards, weights, share, max_repeats, block_words, seed),
+                                  "ring_of string, ring_shard long, source_size long, target double, ring long, start long, chosen long")
+    placed = _with_edges(sharded(rows), _edges(laid, rings))
 
     def piece(lap: int) -> Column:
+        """The words taken in a lap. A row beside the edges is one step long, and taken whole or not at all."""
         offset = F.col("at") + F.lit(lap) * F.col("ring")
         first = F.greatest(F.col("start") - offset, F.lit(0))
-        last = F.least(F.col("start") + F.col("chosen") - offset, F.col("words"))
+        last = F.least(F.col("start") + F.col("chosen") - offset, F.col("steps"))
+        first, last = (F.when(F.col("on_edge"), F.floor(x / F.col("copies"))).otherwise(x * F.col("words")) for x in (first, last))
         return F.when(first < last, F.struct(first.alias("first"), last.alias("last")))
 
-    laid = laid.withColumn("pieces", F.array_compact(F.array(*[piece(n) for n in range(max_repeats + 1)])))
+    placed = placed.withColumn("pieces", F.array_compact(F.array(*[piece(n) for n in range(max_repeats + 1)])))
     taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda n, p: n + p["last"] - p["first"])
-    return laid.select(*[F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in RESULTS],
-                       "source_size", "target", taken.alias("taken"), "pieces")
+    return placed.select(*[F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in RESULTS],
+                         "source_size", "target", taken.alias("taken"), "pieces")
 
 
-def _rings(buckets: Mapping[str | None, Mapping[int, int]], weights: Mapping | Sequence, share: float,
-           max_repeats: int, block_words: int) -> list[tuple]:
-    """For each source and bucket its shard, and the words on that shard's ring and those chosen of them."""
-    sources = sorted(buckets, key=lambda s: (s is None, s or ""))
-    sizes = [sum(buckets[s].values()) for s in sources]
+def _rings(shards: Mapping[str | None, Mapping[int, int]], weights: Mapping | Sequence, share: float,
+           max_repeats: int, block_words: int, seed: int) -> list[tuple]:
+    """For each source and shard the words on its ring, where its blocks start, and the words chosen."""
+    sources = sorted(shards, key=lambda s: (s is None, s or ""))
+    sizes = [sum(shards[s].values()) for s in sources]
     by_source = [weights[s] if isinstance(weights, Mapping) else weights[i % len(weights)] for i, s in enumerate(sources)]
     wanted = targets(sizes, by_source, share, max_repeats)
     blocks = apportion(wanted, round(sum(wanted) / block_words))
     found = []
     for source, total, target, seats in zip(sources, sizes, wanted, blocks):
-        shards = 1
-        while shards < SHARDS and shards * SHARD_WORDS < total:
-            shards *= 2
-        rings = [0] * shards
-        for bucket, words in buckets[source].items():
-            rings[bucket % shards] += words
-        quotas = apportion(rings, seats)
-        for bucket in buckets[source]:
-            ring = rings[bucket % shards]
-            chosen = min(quotas[bucket % shards] * block_words, max_repeats * ring)
-            found.append((source, bucket, bucket % shards, total, target, ring, chosen))
+        rings = sorted(shards[source].items())
+        for (shard, ring), quota in zip(rings, apportion([words for _, words in rings], seats)):
+            start = random.Random(f"{seed} {source} {shard}").randrange(max(1, math.ceil(ring / block_words))) * block_words
+            found.append((source, shard, total, target, ring, start, min(quota * block_words, max_repeats * ring)))
     return found
 
 
+def _edges(laid: DataFrame, rings: DataFrame) -> DataFrame:
+    """``rings`` with ``edges``: the places, in order, in which the chosen words begin and end."""
+    before = Window.partitionBy("of", "shard").orderBy("draw", "words").rowsBetween(Window.unboundedPreceding, -1)
+    on_ring = (laid.withColumn("at", F.coalesce(F.sum("span").over(before), F.lit(0)))
+               .join(F.broadcast(rings), F.col("of").eqNullSafe(F.col("ring_of")) & (F.col("shard") == F.col("ring_shard"))))
+
+    def holds(word: Column) -> Column:
+        at = F.pmod(word, F.greatest("ring", F.lit(1)))
+        return (F.col("at") <= at) & (at < F.col("at") + F.col("span"))
+
+    found = (on_ring.where(holds(F.col("start")) | holds(F.col("start") + F.col("chosen")))
+             .groupBy(F.col("of").alias("edge_of"), F.col("shard").alias("edge_shard"))
+             .agg(F.sort_array(F.collect_list(F.struct("draw", "words", "at", "span", "copies"))).alias("edges")))
+    return rings.join(found, F.col("ring_of").eqNullSafe(F.col("edge_of")) & (F.col("ring_shard") == F.col("edge_shard")), "left").drop(
+        "edge_of", "edge_shard")
+
+
+def _with_edges(rows: DataFrame, rings: DataFrame) -> DataFrame:
+    """Each row with its ring, and with its place if it is an edge, else with that behind the last edge before it."""
+    before = F.filter("edges", lambda e: F.struct(e["draw"], e["words"]) <= F.struct("draw", "words"))
+    on_edge = F.coalesce((F.col("edge.draw") == F.col("draw")) & (F.col("edge.words") == F.col("words")), F.lit(False))
+    behind = F.coalesce(F.col("edge.at") + F.col("edge.span"), F.lit(0))
+    return (rows.join(F.broadcast(rings), F.col("of").eqNullSafe(F.col("ring_of")) & (F.col("shard") == F.col("ring_shard")))
+            .withColumn("edge", F.try_element_at(before, F.lit(-1)))
+            .withColumn("on_edge", on_edge).withColumn("at", F.when(F.col("on_edge"), F.col("edge.at")).otherwise(behind))
+            .withColumn("steps", F.when(F.col("on_edge"), F.col("edge.span")).otherwise(1)).withColumn("copies", F.col("edge.copies")))
+
+
 def taken_texts(mixed: DataFrame, text: str = "text") -> DataFrame:
     """A row for each piece that the mix takes, with ``text`` cut to its words and without the results of ``mix``.
 

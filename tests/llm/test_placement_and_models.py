@@ -65,6 +65,24 @@ def test_taken_texts_hold_the_words_taken(mixed):
     assert +taken == +sum((Counter({r["doc_id"]: r["taken"]}) for r in mix.collect()), Counter())
 
 
+def test_mix_of_many_shards_and_equal_rows(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 1_500)
+    rows = [(n, 20 + n % 60, "ab"[n % 2]) for n in range(800)] + [(900, 7, "a")] * 300 + [(901, 0, "b")] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, size long, source string")
+    found = mixing.mix(docs, [1, 3], block_words=8).collect()
+    assert len(found) == len(rows) and len({r["taken"] for r in found if r["doc_id"] == 900}) == 1
+    for source in "ab":
+        own = [r for r in found if r["source"] == source]
+        # Each shard takes whole blocks. One that ends within the 300 equal rows is shared by them in whole words.
+        shards = -(-own[0]["source_size"] // 1_500)
+        assert abs(sum(r["taken"] for r in own) - own[0]["target"]) <= 8 * shards + (600 if source == "a" else 0)
+        assert all(sum(p["last"] - p["first"] for p in r["pieces"]) == r["taken"] <= 2 * r["size"] for r in own)
+    # All but the two documents at the edges of each shard are taken whole.
+    cut = [r for r in found if r["doc_id"] != 900 and r["size"] and r["taken"] % r["size"]]
+    assert len(cut) <= 2 * sum(-(-r // 1_500) for r in {r["source_size"] for r in found})
+    assert mixing.mix(docs.limit(0), [1, 3]).count() == 0
+
+
 def test_shards_get_equal_slots_and_few_documents_move(spark):
     names = [f"s{n}" for n in range(20)]
     owners = sharding.lookup_table(names, 2003)
