@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from listingflow.operators.encoding import with_positions
 
 #: Vectors in one block when many anchors are compared with all texts.
-ANCHOR_BLOCK = 2048
+ANCHOR_BLOCK = 4096
+#: Anchors of a block that are compared at once.
+ANCHOR_LINES = 256
 
 
 def anchor_similarity(vectors: DataFrame, anchor: Vector, id_cols) -> DataFrame:
@@ -33,9 +35,9 @@ def similar_to_anchors(vectors: DataFrame, anchors: DataFrame, id_col: str, k: i
 
     ``vectors`` holds ``id_col`` and a dense ``vector``; ``anchors`` lists ids in
     ``id_col``, where repeats and ids without a vector count for nothing. Both sides are
-    cut into blocks of about ``block`` vectors. A task multiplies one pair of blocks and
-    keeps ``k`` candidates for each anchor, so neither the anchors nor the catalogue
-    need to fit in one task.
+    cut into blocks of about ``block`` vectors. A task has one block of anchors, which meets the
+    blocks of texts one after the other, and keeps ``k`` candidates for each anchor. So neither the
+    anchors nor the catalogue need to fit in one task or on the driver.
     """
     wanted = vectors.join(anchors.select(id_col).distinct(), id_col, "left_semi")
     text_blocks = max(1, math.ceil(vectors.count() / block))
@@ -48,31 +50,58 @@ def similar_to_anchors(vectors: DataFrame, anchors: DataFrame, id_col: str, k: i
                     f"{name}_block", F.col(f"{name}.id").alias(f"{name}_ids"),
                     F.flatten(f"{name}.vector").alias(f"{name}_values")))
 
-    texts = in_blocks(vectors, text_blocks, "text")
-    asked = in_blocks(wanted, anchor_blocks, "anchor").withColumn(
-        "text_block", F.explode(F.sequence(F.lit(0), F.lit(text_blocks - 1)).cast("array<long>")))
+    asked = in_blocks(wanted, anchor_blocks, "anchor")
+    texts = in_blocks(vectors, text_blocks, "text").withColumn(
+        "anchor_block", F.explode(F.sequence(F.lit(0), F.lit(anchor_blocks - 1)).cast("array<long>")))
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, anchor_ids, found = None, None, None
+
+        def batch_of_found() -> pa.RecordBatch:
+            places, ids, scores = found
+            return pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(anchor_ids, ids.shape[1])), *[pa.array(x.ravel()) for x in (ids, scores, places)]],
+                ["anchor_id", id_col, "similarity", "place"])
+
         for batch in batches:
             for row in range(batch.num_rows):
-                anchor_ids, anchor_values, text_ids, text_values = (
-                    column[row].values.to_numpy(zero_copy_only=False) for column in batch.columns)
-                scores = anchor_values.reshape(len(anchor_ids), -1) @ text_values.reshape(len(text_ids), -1).T
-                places = np.floor(scores * 1e6 + 0.5).astype(np.int64)
-                first = np.stack([np.lexsort((text_ids, -line))[:k] for line in places])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(anchor_ids, first.shape[1])), pa.array(text_ids[first].ravel()),
-                     pa.array(np.take_along_axis(scores, first, 1).ravel()),
-                     pa.array(np.take_along_axis(places, first, 1).ravel())], ["anchor_id", id_col, "similarity", "place"])
+                ids, anchor_values, text_ids, text_values = (
+                    column[row].values.to_numpy(zero_copy_only=False) for column in batch.columns[1:])
+                nearest = _nearest(anchor_values.reshape(len(ids), -1), text_ids, text_values.reshape(len(text_ids), -1), k)
+                if now == (now := batch.column(0)[row].as_py()):
+                    both = [np.concatenate(pair, 1) for pair in zip(found, nearest)]
+                    first = np.lexsort((both[1], -both[0]), axis=1)[:, :k]
+                    found = [np.take_along_axis(x, first, 1) for x in both]
+                    continue
+                if found is not None:
+                    yield batch_of_found()
+                anchor_ids, found = ids, nearest
+        if found is not None:
+            yield batch_of_found()
 
     kind = vectors.schema[id_col].dataType.simpleString()
-    found = asked.join(texts, "text_block").select("anchor_ids", "anchor_values", "text_ids", "text_values").mapInArrow(
-        best, f"anchor_id {kind}, {id_col} {kind}, similarity double, place long")
+    # The texts are repeated for each block of anchors: too much to broadcast. A merge join also leaves each block's rows together.
+    pairs = texts.join(asked.hint("merge"), "anchor_block").select(
+        "anchor_block", "anchor_ids", "anchor_values", "text_ids", "text_values")
+    found = pairs.mapInArrow(best, f"anchor_id {kind}, {id_col} {kind}, similarity double, place long")
     order = Window.partitionBy("anchor_id").orderBy(F.col("place").desc(), F.col(id_col).asc())
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("anchor_id", id_col, "similarity", "rank"))
 
 
+def _nearest(anchors: np.ndarray, ids: np.ndarray, texts: np.ndarray, k: int) -> list[np.ndarray]:
+    """For each anchor (a line) the ``k`` most similar texts: rounded similarities in millionths, ids, similarities."""
+    by_id = np.argsort(ids, kind="stable")
+    ids, texts, parts = ids[by_id], texts[by_id], []
+    for start in range(0, len(anchors), ANCHOR_LINES):
+        scores = anchors[start:start + ANCHOR_LINES] @ texts.T
+        places = np.floor(scores * 1e6 + 0.5).astype(np.int64)
+        order = np.arange(len(ids)) - places * len(ids)  # by place descending, then id
+        first = np.argpartition(order, k - 1, axis=1)[:, :k] if k < len(ids) else np.broadcast_to(np.arange(len(ids)), order.shape)
+        parts.append((np.take_along_axis(places, first, 1), ids[first], np.take_along_axis(scores, first, 1)))
+    return [np.concatenate(x) for x in zip(*parts)]
+
+
 def similarity_order(id_cols) -> list[Column]:
     """Similarity descending after rounding to 6 places, then the ids ascending."""
     ids = [id_cols] if isinstance(id_cols, str) else list(id_cols)

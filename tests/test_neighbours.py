@@ -65,3 +65,15 @@ def test_candidate_plans_have_no_pair_joins(spark):
         plan = df._jdf.queryExecution().executedPlan().toString()
         for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
             assert node not in plan, node
+
+
+def test_repeated_blocks_are_not_broadcast(spark):
+    from listingflow.operators.similarity import similar_to_anchors
+    values = np.random.default_rng(5).integers(0, 4, (300, 6)).astype(float) / 4  # many equal similarities
+    vectors = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(values)], "id int, vector array<double>")
+    found = similar_to_anchors(vectors, vectors.where("id % 3 > 0"), "id", k=7, block=16)
+    rows = sorted((r.anchor_id, r.rank, r.id) for r in found.collect())
+    places = np.floor(values @ values.T * 1e6 + 0.5)
+    assert rows == [(a, n + 1, int(b)) for a in range(300) if a % 3 for n, b in enumerate(np.argsort(-places[a], kind="stable")[:7])]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "_block" in line]
