@@ -2,19 +2,19 @@
 
 Order of work: drop the links, split the category, parse the numbers, drop rows
 with any missing field, keep one row per review id, code the review, product and
-user ids, and drop the raw ids. Whole rows move twice: to remove duplicates, after which
-they are written once to the shared checkpoint folder, and to receive their codes. The
-codes are fitted and looked up on the three id columns alone.
+user ids, and drop the raw ids. The codes are fitted and looked up first, on the ids of the
+rows that will be kept. So whole rows move once: they are dealt by review id to remove
+duplicates, and receive their codes where they then lie.
 """
 
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingflow.operators.cleaning import (
-    complete_listings, conform_schema, dedup_reviews, is_complete, parse_listings,
+    DEDUP_ORDER, complete_listings, conform_schema, dedup_reviews, is_complete, parse_listings,
 )
 from listingflow.operators.encoding import (
     apply_index, decode_index, extend_index, fit_indexes, with_positions,
@@ -24,6 +24,7 @@ from listingflow.schemas import CURATED_COLUMNS, CURATED_SCHEMA, ID_COLUMNS
 
 #: Kinds of ids, as dictionaries name them.
 KINDS = ("product", "user", "review")
+CODE_COLUMNS = [f"{kind}_id_indexed" for kind in KINDS]
 
 
 @dataclass
@@ -43,28 +44,50 @@ def ingest_listings(raw: DataFrame, num_partitions: int | None = None,
     kept and only unseen ids get new codes after each kind's largest code, so a
     review keeps its code across ingests.
     """
-    kept = materialize(dedup_reviews(complete_listings(raw)), "kept-reviews")
-    parsed = parse_listings(raw)
+    complete, parsed = complete_listings(raw), parse_listings(raw)
+    ids = _kept_ids(complete, num_partitions)
     counts = parsed.agg(F.count(F.lit(1)).alias("rows_read"),
                         F.count_if(is_complete(parsed)).alias("rows_complete")).withColumn(
-        "rows_kept", F.lit(kept.count()).cast("bigint"))
-    ids = kept.select(*ID_COLUMNS)
-    dictionaries = _new_codes(ids, num_partitions) if saved is None else _extended_codes(ids, saved, num_partitions)
-    codes = ids
-    for kind in KINDS:
+        "rows_kept", F.lit(ids.count()).cast("bigint"))
+    if saved is None:
+        dictionaries, codes = _new_codes(ids, num_partitions), ids.withColumnRenamed("place", "review_id_indexed")
+    else:
+        dictionaries = _extended_codes(ids, saved, num_partitions)
+        codes = apply_index(ids, dictionaries["review"], "review_id", "review_id_indexed")
+    for kind in ("product", "user"):
         codes = apply_index(codes, dictionaries[kind], f"{kind}_id", f"{kind}_id_indexed")
-    curated = kept.join(codes.select("review_id", *[f"{kind}_id_indexed" for kind in KINDS]), "review_id")
+    curated = dedup_reviews(complete).join(codes.select("review_id", *CODE_COLUMNS), "review_id")
     named = [dictionaries[kind].select(F.lit(kind).alias("kind"), "value", "code", "rows") for kind in KINDS]
     return IngestResult(curated=conform_schema(curated, CURATED_SCHEMA), counts=counts,
                         dictionaries=reduce(DataFrame.unionByName, named))
 
 
+def _kept_ids(complete: DataFrame, num_partitions: int | None) -> DataFrame:
+    """The ids of the rows that ``dedup_reviews`` keeps, and each one's ``place`` in the order of review ids.
+
+    The columns that come first in the order of survivors nearly always tell the ids. Only where rows that are equal
+    in those have different users are whole rows compared.
+    """
+    first = Window.partitionBy("review_id").orderBy(*DEDUP_ORDER)
+    ahead = (complete.select("review_id", "user_id", *DEDUP_ORDER).withColumn("_rank", F.rank().over(first)).where("_rank = 1")
+             .groupBy("review_id").agg(F.min("product_id").alias("product_id"), F.min("user_id").alias("user_id"),
+                                       (F.min("user_id") != F.max("user_id")).alias("_open")))
+    placed = with_positions(ahead, [F.col("review_id").asc()], "place", num_partitions).withColumn("place", F.col("place").cast("int"))
+    unsettled = placed.where("_open").select("review_id")
+    ids = placed.select(*ID_COLUMNS, "place")
+    if unsettled.isEmpty():
+        return ids
+    settled = materialize(dedup_reviews(complete.join(unsettled, "review_id", "left_semi"))
+                          .select("review_id", F.col("user_id").alias("_user")), "compared-reviews")
+    return ids.join(settled, "review_id", "left").select(
+        "product_id", F.coalesce("_user", "user_id").alias("user_id"), "review_id", "place")
+
+
 def _new_codes(ids: DataFrame, num_partitions: int | None) -> dict[str, DataFrame]:
     """A dictionary for each kind of id; reviews are coded in the order of their ids, others by frequency."""
-    reviews = with_positions(ids.select("review_id"), [F.col("review_id").asc()], "code", num_partitions)
     found = fit_indexes(ids, ["product_id", "user_id"], num_partitions)
-    return {"product": found["product_id"], "user": found["user_id"], "review": reviews.select(
-        F.col("review_id").alias("value"), F.col("code").cast("int").alias("code"), F.lit(1).cast("bigint").alias("rows"))}
+    return {"product": found["product_id"], "user": found["user_id"], "review": ids.select(
+        F.col("review_id").alias("value"), F.col("place").alias("code"), F.lit(1).cast("bigint").alias("rows"))}
 
 
 def _extended_codes(ids: DataFrame, saved: DataFrame, num_partitions: int | None) -> dict[str, DataFrame]:
@@ -81,10 +104,20 @@ def uncoded_ids(raw: DataFrame, dictionaries: DataFrame) -> DataFrame:
     return counted.join(dictionaries.select("kind", "value"), ["kind", "value"], "left_anti")
 
 
-def decode_ids(curated: DataFrame, dictionaries: DataFrame) -> DataFrame:
-    """Restore the raw product, user and review ids on curated rows from the dictionaries."""
-    out = curated
+def raw_ids(coded: DataFrame, dictionaries: DataFrame) -> DataFrame:
+    """Each combination of product, user and review codes in ``coded``, with the raw ids that they stand for."""
+    found = coded.select(*CODE_COLUMNS).distinct()
     for kind in KINDS:
         d = dictionaries.where(F.col("kind") == kind).select("value", "code")
-        out = decode_index(out, d, f"{kind}_id_indexed", f"{kind}_id")
-    return out.select(*CURATED_COLUMNS, "product_id", "user_id", "review_id")
+        found = decode_index(found, d, f"{kind}_id_indexed", f"{kind}_id")
+    return found
+
+
+def decode_ids(curated: DataFrame, dictionaries: DataFrame) -> DataFrame:
+    """Restore the raw product, user and review ids on curated rows from the dictionaries.
+
+    The codes are looked up without the rest of the rows, which then move once and not for each dictionary.
+    """
+    found = raw_ids(curated, dictionaries).withColumnsRenamed({c: f"_{c}" for c in CODE_COLUMNS})
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in CODE_COLUMNS]
+    return curated.join(found, same, "left").select(*CURATED_COLUMNS, "product_id", "user_id", "review_id")
