@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from listingflow.operators.cleaning import conform_schema
 from listingflow.schemas import CURATED_SCHEMA
-from listingflow.sources.scratch import materialize
+from listingflow.sources.scratch import CODEC, materialize
 from listingflow.sources.versions import Folders
 
 
@@ -63,7 +63,7 @@ def write_collection(df: DataFrame, endpoint) -> None:
     folders = Folders(df.sparkSession, ep.path)
     name = folders.reserve()
     try:
-        df.write.options(**ep.options).mode("overwrite").parquet(f"{folders.path}/{name}")
+        df.write.options(**{"compression": CODEC, **ep.options}).mode("overwrite").parquet(f"{folders.path}/{name}")
     except Exception:
         folders.give_back(name)
         raise
