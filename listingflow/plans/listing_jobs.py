@@ -149,9 +149,10 @@ def ingest_listings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Curated rows with their raw ids restored from the dictionaries of the same run."""
-    result = ingest_listings(_listings(spark, tables_dir))
-    return decode_ids(result.curated, result.dictionaries)
+    """Stored curated rows with their raw ids restored from the dictionaries saved with them."""
+    endpoint = new_location(spark, "curated-collection")
+    docs = ingest_to_collection(spark, _listings(spark, tables_dir), endpoint, f"{endpoint}-dictionaries")
+    return decode_ids(docs, spark.read.parquet(f"{endpoint}-dictionaries"))
 
 
 def reingest_with_saved_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
