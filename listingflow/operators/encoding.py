@@ -41,6 +41,23 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position",
             .drop("_row_id", "_part", "_start"))
 
 
+def with_arrivals(df: DataFrame, group: str, name: str = "position") -> DataFrame:
+    """Add ``name``: the row's dense 0-based position among the rows with its value of ``group``, in input order.
+
+    Rows stay in their tasks, where each group's rows are put side by side. Only the number of rows of
+    each group in each task is gathered, and broadcast.
+    """
+    arrived = df.withColumn("_arrival", F.monotonically_increasing_id()).sortWithinPartitions(group, "_arrival")
+    numbered = materialize(arrived.drop("_arrival").withColumn("_row_id", F.monotonically_increasing_id()), "arrivals")
+    task = F.shiftright(F.col("_row_id"), _LOCAL_BITS)
+    runs = numbered.groupBy(F.col(group).alias("_group"), task.alias("_task")).agg(
+        F.min("_row_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("_group").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = runs.select("_group", "_task", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return (numbered.join(F.broadcast(starts), (F.col(group) == F.col("_group")) & (task == F.col("_task")))
+            .withColumn(name, F.col("_row_id") + F.col("_shift")).drop("_row_id", "_group", "_task", "_shift"))
+
+
 def fit_index(df: DataFrame, col: str, num_partitions: int | None = None) -> DataFrame:
     """Dictionary ``(value, code, rows)`` for the non-null values of ``col``.
 

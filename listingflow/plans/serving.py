@@ -6,9 +6,8 @@ Catching up and filling go through the topic and the checkpointed price stream,
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingflow.operators.encoding import decode_index
 from listingflow.operators.pricing import score_prices
-from listingflow.plans.ingest import KINDS
+from listingflow.plans.ingest import raw_ids
 from listingflow.plans.listing_jobs import ingest_to_collection
 from listingflow.plans.publish import publish_listings
 from listingflow.schemas import SERVING_COLUMNS, SERVING_KEY
@@ -45,11 +44,9 @@ def refill(spark: SparkSession, raw: DataFrame, collection, dictionaries_path: s
 
 
 def with_raw_ids(served: DataFrame, dictionaries: DataFrame) -> DataFrame:
-    """Serving rows with the product, user and review ids that their codes stand for."""
-    for kind in KINDS:
-        codes = dictionaries.where(F.col("kind") == kind).select("value", "code")
-        served = decode_index(served, codes, f"{kind}_id_indexed", f"{kind}_id")
-    return served.select(*SERVING_COLUMNS, *[f"{kind}_id" for kind in KINDS])
+    """Serving rows, one for each review code, with the product, user and review ids that their codes stand for."""
+    ids = raw_ids(served, dictionaries).select(SERVING_KEY, "product_id", "user_id", "review_id")
+    return served.join(ids, SERVING_KEY, "left").select(*SERVING_COLUMNS, "product_id", "user_id", "review_id")
 
 
 def drift(docs: DataFrame, served: DataFrame, model, order_col: str = "_id") -> DataFrame:

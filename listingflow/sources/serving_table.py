@@ -23,6 +23,7 @@ from listingflow.operators.cleaning import conformed_columns
 from listingflow.schemas import SERVING_KEY, SERVING_SCHEMA
 from listingflow.sources.collection import Endpoint
 from listingflow.sources.files import path_exists
+from listingflow.sources.scratch import CODEC
 from listingflow.sources.versions import Folders
 
 ORDER_FIELDS = [
@@ -128,7 +129,7 @@ class ServingTable:
 
     def _put(self, rows: DataFrame, folder: str, overwriting: str = "static") -> None:
         (rows.select(*LOG_SCHEMA.fieldNames()).write.mode("overwrite").option("partitionOverwriteMode", overwriting)
-         .partitionBy("writer", "batch").parquet(f"{self.path}/{folder}"))
+         .partitionBy("writer", "batch").parquet(f"{self.path}/{folder}", compression=CODEC))
 
     def _new_log(self) -> str:
         name = self.folders.reserve()
