@@ -12,26 +12,27 @@ cannot change between the actions that read it.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from listingflow.sources.scratch import materialize
+from listingflow.sources.scratch import materialize, materialize_by
 
 _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
 
 
 def with_positions(df: DataFrame, order: list[Column], name: str = "position",
-                   num_partitions: int | None = None) -> DataFrame:
+                   num_partitions: int | None = None, by: str | None = None) -> DataFrame:
     """Add ``name``: the row's dense 0-based position in the total order ``order``.
 
     ``order`` must be a total order over the rows (ties would be numbered
     arbitrarily). The per-partition offsets table has one row per range partition,
-    so broadcasting it is bounded by the partition count, not by the data.
+    so broadcasting it is bounded by the partition count, not by the data. The numbered
+    rows are stored so that grouping and joining them by column ``by`` needs no shuffle.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     numbered = (df.repartitionByRange(n, *order)
                 .sortWithinPartitions(*order)
                 .withColumn("_row_id", F.monotonically_increasing_id()))
-    numbered = materialize(numbered, "positions")
+    numbered = materialize_by(numbered, by, "positions") if by else materialize(numbered, "positions")
     part = F.shiftright(F.col("_row_id"), _LOCAL_BITS)
     sizes = numbered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -85,7 +86,7 @@ def fit_indexes(df: DataFrame, cols, num_partitions: int | None = None) -> dict[
                .select(F.lit(c).alias("_kind"), "value", "rows"))
         counts = one if counts is None else counts.unionByName(one)
     order = [F.col("_kind").asc(), F.col("rows").desc(), F.col("value").asc()]
-    numbered = with_positions(counts, order, "_pos", num_partitions)
+    numbered = with_positions(counts, order, "_pos", num_partitions, by="value")
     firsts = F.broadcast(numbered.groupBy("_kind").agg(F.min("_pos").alias("_first")))
     coded = numbered.join(firsts, "_kind").select(
         "_kind", "value", (F.col("_pos") - F.col("_first")).cast("int").alias("code"), "rows")

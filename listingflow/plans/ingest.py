@@ -3,12 +3,13 @@
 Order of work: drop the links, split the category, parse the numbers, drop rows
 with any missing field, keep one row per review id, code the review, product and
 user ids, and drop the raw ids. The codes are fitted and looked up first, on the ids of the
-rows that will be kept. So whole rows move once: they are dealt by review id to remove
-duplicates, and receive their codes where they then lie.
+rows that will be kept. So whole rows move once: they are written to files grouped by review id, where
+they are compared with their duplicates and receive their codes.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,21 +20,30 @@ from listingflow.operators.cleaning import (
 from listingflow.operators.encoding import (
     apply_index, decode_index, extend_index, fit_indexes, with_positions,
 )
-from listingflow.sources.scratch import materialize
+from listingflow.sources.scratch import materialize, materialize_by
 from listingflow.schemas import CURATED_COLUMNS, CURATED_SCHEMA, ID_COLUMNS
 
 #: Kinds of ids, as dictionaries name them.
 KINDS = ("product", "user", "review")
 CODE_COLUMNS = [f"{kind}_id_indexed" for kind in KINDS]
+#: Whole rows that one task compares, on large inputs. More groups would make many small files.
+GROUP_ROWS = 100_000
 
 
 @dataclass
 class IngestResult:
-    """Curated rows, the three id dictionaries and the stage counts of one ingest run."""
+    """The three id dictionaries, the stage counts and the curated rows of one ingest run.
+
+    Whole rows are moved when the curated ones are first asked for; the dictionaries do not need them.
+    """
 
-    curated: DataFrame
     dictionaries: DataFrame
     counts: DataFrame
+    put_together: Callable[[], DataFrame]
+
+    @cached_property
+    def curated(self) -> DataFrame:
+        return self.put_together()
 
 
 def ingest_listings(raw: DataFrame, num_partitions: int | None = None,
@@ -46,20 +56,25 @@ def ingest_listings(raw: DataFrame, num_partitions: int | None = None,
     """
     complete, parsed = complete_listings(raw), parse_listings(raw)
     ids = _kept_ids(complete, num_partitions)
+    rows_kept = ids.count()
     counts = parsed.agg(F.count(F.lit(1)).alias("rows_read"),
                         F.count_if(is_complete(parsed)).alias("rows_complete")).withColumn(
-        "rows_kept", F.lit(ids.count()).cast("bigint"))
+        "rows_kept", F.lit(rows_kept).cast("bigint"))
     if saved is None:
         dictionaries, codes = _new_codes(ids, num_partitions), ids.withColumnRenamed("place", "review_id_indexed")
     else:
         dictionaries = _extended_codes(ids, saved, num_partitions)
         codes = apply_index(ids, dictionaries["review"], "review_id", "review_id_indexed")
-    for kind in ("product", "user"):
+    for kind in ("user", "product"):  # the ids lie grouped by user
         codes = apply_index(codes, dictionaries[kind], f"{kind}_id", f"{kind}_id_indexed")
-    curated = dedup_reviews(complete).join(codes.select("review_id", *CODE_COLUMNS), "review_id")
+
+    def curated() -> DataFrame:
+        groups = max(raw.sparkSession.sparkContext.defaultParallelism, rows_kept // GROUP_ROWS)
+        rows = dedup_reviews(materialize_by(complete, "review_id", "complete-listings", groups))
+        return conform_schema(rows.join(codes.select("review_id", *CODE_COLUMNS), "review_id"), CURATED_SCHEMA)
+
     named = [dictionaries[kind].select(F.lit(kind).alias("kind"), "value", "code", "rows") for kind in KINDS]
-    return IngestResult(curated=conform_schema(curated, CURATED_SCHEMA), counts=counts,
-                        dictionaries=reduce(DataFrame.unionByName, named))
+    return IngestResult(dictionaries=reduce(DataFrame.unionByName, named), counts=counts, put_together=curated)
 
 
 def _kept_ids(complete: DataFrame, num_partitions: int | None) -> DataFrame:
@@ -69,10 +84,12 @@ def _kept_ids(complete: DataFrame, num_partitions: int | None) -> DataFrame:
     in those have different users are whole rows compared.
     """
     first = Window.partitionBy("review_id").orderBy(*DEDUP_ORDER)
-    ahead = (complete.select("review_id", "user_id", *DEDUP_ORDER).withColumn("_rank", F.rank().over(first)).where("_rank = 1")
+    found = materialize_by(complete.select("review_id", "user_id", *DEDUP_ORDER), "review_id", "complete-ids")
+    ahead = (found.withColumn("_rank", F.rank().over(first)).where("_rank = 1")
              .groupBy("review_id").agg(F.min("product_id").alias("product_id"), F.min("user_id").alias("user_id"),
                                        (F.min("user_id") != F.max("user_id")).alias("_open")))
-    placed = with_positions(ahead, [F.col("review_id").asc()], "place", num_partitions).withColumn("place", F.col("place").cast("int"))
+    placed = (with_positions(ahead, [F.col("review_id").asc()], "place", num_partitions, by="user_id")
+              .withColumn("place", F.col("place").cast("int")))
     unsettled = placed.where("_open").select("review_id")
     ids = placed.select(*ID_COLUMNS, "place")
     if unsettled.isEmpty():

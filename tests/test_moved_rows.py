@@ -60,3 +60,16 @@ def test_texts_move_once_to_receive_their_ids(spark, raw, scratch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     shuffles = [part for part in formatted.split("\n\n") if ") Exchange" in part and "Input [" in part]
     assert sum("review_content" in part for part in shuffles) == 1
+
+
+def test_whole_rows_are_not_shuffled(spark, raw):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with codes that are too many to broadcast
+    try:
+        curated = ingest_listings(raw).curated
+        formatted = curated._sc._jvm.PythonSQLUtils.explainString(curated._jdf.queryExecution(), "formatted")
+        assert curated.count() == 60
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    shuffles = [part for part in formatted.split("\n\n") if ") Exchange" in part and "Input [" in part]
+    assert shuffles and not [part for part in shuffles if "review_content" in part]
